@@ -48,7 +48,11 @@ def build_order_value_mart(orders: DataFrame, customers: DataFrame, payments: Da
     selection reach the Parquet scans. Nothing is deduplicated: repeated order or
     customer rows multiply, as an inner join does.
     """
-    totals = order_payment_totals(payments, money_type)
+    return mart_from_totals(orders, customers, order_payment_totals(payments, money_type))
+
+
+def mart_from_totals(orders: DataFrame, customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """The mart from orders, customers and already computed per-order payment totals."""
     delivered = delivered_orders(orders).select("order_id", "customer_id",
                                                 "order_purchase_timestamp")
     with_customer = orders_with_customers(delivered, customers,

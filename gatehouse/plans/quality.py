@@ -245,6 +245,15 @@ def run_load_declared(spark: SparkSession, source_dir: str, table: str) -> DataF
     return spark.table(target)
 
 
+# Reference SQL for the loaded tables: every source row, declared columns in declared order.
+LOAD_ORDERS_DECLARED_SQL = "SELECT " + ", ".join(
+    c.name for c in schemas.ORDERS_SCHEMA.columns) + " FROM shop_orders"
+LOAD_CUSTOMERS_DECLARED_SQL = "SELECT " + ", ".join(
+    c.name for c in schemas.CUSTOMERS_SCHEMA.columns) + " FROM customers"
+LOAD_PAYMENTS_DECLARED_SQL = "SELECT " + ", ".join(
+    c.name for c in schemas.PAYMENTS_SCHEMA.columns) + " FROM order_payments"
+
+
 def run_load_orders_declared(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_load_declared(spark, source_dir, "orders")
 

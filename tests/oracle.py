@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,8 +29,10 @@ def _norm(value):
         return (1, round(value, 6))
     if isinstance(value, pd.Timestamp):
         return (1, value.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(value, "isoformat"):
-        return (1, value.isoformat())
+    if isinstance(value, dt.datetime):
+        return (1, value.replace(tzinfo=None).isoformat())
+    if isinstance(value, dt.date):
+        return (1, dt.datetime(value.year, value.month, value.day).isoformat())
     if isinstance(value, (int, bool)) or hasattr(value, "item"):
         value = value.item() if hasattr(value, "item") else value
         return (1, float(value) if not isinstance(value, bool) else value)
