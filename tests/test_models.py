@@ -38,10 +38,11 @@ def test_delivery_model_beats_state_medians(spark, odd_dir):
     states = shop.customers.select("customer_id", "customer_state")
     train = (target.where(F.col("order_purchase_timestamp") < F.lit(models.CUTOFF))
              .join(states, "customer_id", "left"))
-    medians = train.groupBy("customer_state").agg(F.median("days").alias("median"))
+    medians = train.groupBy(F.col("customer_state").alias("m_state")).agg(
+        F.median("days").alias("median"))
     overall = train.agg(F.median("days")).first()[0]
     base = (recent.join(states, "customer_id", "left")
-            .join(medians, F.col("customer_state").eqNullSafe(medians["customer_state"]), "left")
+            .join(medians, F.col("customer_state").eqNullSafe(F.col("m_state")), "left")
             .select("order_id", "days", "median").toPandas())
     base["median"] = base["median"].fillna(overall)
     baseline_mae = (base["median"] - base["days"]).abs().mean()
