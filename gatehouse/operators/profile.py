@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (BooleanType, DoubleType, FloatType, LongType, StringType,
+                               StructField, StructType)
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -20,31 +21,60 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
+def _canonical(df: DataFrame, name: str):
+    """A column's values as text that is equal exactly when the values are equal."""
+    col = F.col(name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double"))  # -0.0 equals 0.0
+    return col.cast("string")
+
+
+def _cells(tables: Mapping[str, DataFrame], value) -> DataFrame:
+    """Every cell of every table as one (table_name, column_name, v) record."""
+    parts = []
+    for table, df in tables.items():
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
+                     value(df, name).alias("v"))
+            for name in df.columns]))
+        parts.append(df.select(cells.alias("x")).select("x.*"))
+    return _union_all(parts)
+
+
+def _column_list(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name) of every column, from the schemas alone."""
+    return spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns],
+                                 "table_name string, column_name string")
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, exact distinct non-NULL values and NULL share of every column.
 
-    One aggregate computes all columns; Spark evaluates the distinct counts by expanding
-    each row into one (column, value) record and de-duplicating those in a shuffle.
-    Values compare exactly; doubles compare by value.
+    All cells of all tables are grouped by (table, column, value) and then by (table,
+    column): two shuffles for any number of tables, each pre-aggregated on the map side,
+    so a value repeated on a third of the rows becomes one record per task. Values
+    compare exactly; doubles compare by value.
     """
-    metrics = [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(df.columns):
-        metrics += [F.count_if(F.col(name).isNull()).alias(f"__null_{i}"),
-                    F.count_distinct(F.col(name)).alias(f"__distinct_{i}")]
-    agg = df.agg(*metrics)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
-                 F.col("__rows").alias("row_count"),
-                 F.col(f"__null_{i}").cast("bigint").alias("null_count"),
-                 F.col(f"__distinct_{i}").cast("bigint").alias("distinct_count"),
-                 F.try_divide(F.col(f"__null_{i}") * F.lit(100.0), F.col("__rows").cast("double"))
-                 .alias("null_percent"))
-        for i, name in enumerate(df.columns)]))
-    return agg.select(rows.alias("r")).select("r.*")
+    spark = next(iter(tables.values())).sparkSession
+    per_value = (_cells(tables, _canonical)
+                 .groupBy("table_name", "column_name", "v")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
+        F.count("v").alias("distinct_count"))
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    nulls = F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint")
+    return (_column_list(spark, tables).join(per_column, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", rows.alias("row_count"),
+                    nulls.alias("null_count"),
+                    F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+                    F.try_divide(nulls * F.lit(100.0), rows.cast("double")).alias("null_percent")))
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union_all([column_profile(df, name) for name, df in tables.items()])
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """``profile_tables`` for a single table."""
+    return profile_tables({table: df})
 
 
 APPROX_PROFILE_SCHEMA = StructType([
@@ -55,32 +85,46 @@ APPROX_PROFILE_SCHEMA = StructType([
 
 
 def approx_distinct_profile(spark: SparkSession, tables: Mapping[str, DataFrame],
-                            rsd: float = 0.01, exact_below: int = 1000,
+                            lg_config_k: int = 14, exact_below: int = 128,
                             unique_ratio: float = 0.99) -> DataFrame:
-    """Estimated distinct non-NULL values of every column, one sketch pass per table.
-
-    A HyperLogLog++ sketch per column costs a few kilobytes per task whatever the data
-    size. Columns estimated below ``exact_below`` are then counted exactly in a second,
-    narrow aggregate that reads only those columns, so low-cardinality columns (statuses,
-    states, flags) are reported exactly. ``likely_unique`` flags columns whose estimate
-    reaches ``unique_ratio`` of their non-NULL rows.
+    """Estimated distinct non-NULL values of every column, in one sketch pass.
+
+    Every cell of every table becomes a (table, column, 64-bit value hash) record, and
+    one HyperLogLog sketch (``hll_sketch_agg``, 2^``lg_config_k`` buckets, about 0.8 %
+    standard error at 14) is kept per column: at most a few kilobytes per column and
+    task whatever the data size, and only sketches are shuffled. At small counts the
+    sketch keeps exact hash coupons; columns estimated below ``exact_below`` are still
+    recounted exactly in one narrow second pass over those columns only.
+    ``likely_unique`` flags columns whose estimate reaches ``unique_ratio`` of their
+    non-NULL rows.
     """
+    def hashed(df, name):
+        return F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name)))
+
+    sketches = (_cells(tables, hashed).groupBy("table_name", "column_name")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count("v").alias("nonnull"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_config_k)).alias("estimate"))
+                .collect())
+    found = {(r["table_name"], r["column_name"]): r for r in sketches}
+    estimates = {key: r["estimate"] for key, r in found.items()}
+    small = {t: [c for c in df.columns if estimates.get((t, c), 0) < exact_below]
+             for t, df in tables.items()}
+    small_tables = {t: tables[t].select(*cols) for t, cols in small.items() if cols}
+    if small_tables:
+        exact = (_cells(small_tables, _canonical).where(F.col("v").isNotNull()).distinct()
+                 .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("d"))
+                 .collect())
+        for key in ((t, c) for t, cols in small.items() for c in cols):
+            estimates[key] = 0
+        estimates.update({(r["table_name"], r["column_name"]): r["d"] for r in exact})
     out = []
     for table, df in tables.items():
-        names = df.columns
-        first = df.agg(F.count(F.lit(1)).alias("__rows"),
-                       *[F.count(F.col(c)).alias(f"__nn_{i}") for i, c in enumerate(names)],
-                       *[F.approx_count_distinct(F.col(c), rsd).alias(f"__hll_{i}")
-                         for i, c in enumerate(names)]).first()
-        estimates = {c: first[f"__hll_{i}"] for i, c in enumerate(names)}
-        small = [c for c in names if estimates[c] < exact_below]
-        if small:
-            exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-            estimates.update({c: exact[c] for c in small})
-        for i, c in enumerate(names):
-            nonnull = first[f"__nn_{i}"]
-            out.append((table, c, first["__rows"], int(estimates[c]),
-                        bool(nonnull > 0 and estimates[c] >= unique_ratio * nonnull)))
+        rows = next((r["rows"] for (t, _), r in found.items() if t == table), 0)
+        for c in df.columns:
+            nonnull = found[(table, c)]["nonnull"] if (table, c) in found else 0
+            estimate = int(estimates.get((table, c), 0))
+            out.append((table, c, rows, estimate,
+                        bool(nonnull > 0 and estimate >= unique_ratio * nonnull)))
     return spark.createDataFrame(out, APPROX_PROFILE_SCHEMA)
 
 

@@ -11,19 +11,20 @@ from gatehouse.operators.relational import null_safe_join
 
 
 def distinct_estimate(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                      out_col: str = "approx_distinct", rsd: float = 0.01,
-                      exact_below: int = 1000) -> DataFrame:
-    """Per-group count of distinct non-NULL values, from a HyperLogLog++ sketch.
+                      out_col: str = "approx_distinct", lg_config_k: int = 14,
+                      exact_below: int = 128) -> DataFrame:
+    """Per-group count of distinct non-NULL values, from a HyperLogLog sketch.
 
-    The sketch pass holds a few kilobytes per group and needs no shuffle of values. Its
-    relative error is about ``rsd``; at small counts it can still miss by one or two, so
-    groups whose estimate is below ``exact_below`` are recounted exactly. That second
-    pass touches only those groups, where exact counting is cheap. Group keys may be
-    NULL and then form their own group.
+    ``hll_sketch_agg`` keeps one sketch per group (2^``lg_config_k`` buckets at most,
+    about 0.8 % standard error at 14), merged across tasks without shuffling values.
+    Groups whose estimate is below ``exact_below`` are recounted exactly; that second
+    pass touches only those small groups. Group keys may be NULL and then form their own
+    group.
     """
     group_cols = list(group_cols)
     sketch = df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(value_col, rsd).alias("__estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), lg_config_k))
+        .alias("__estimate"))
     small = sketch.where(F.col("__estimate") < exact_below).select(*group_cols)
     exact = (null_safe_join(df.select(*group_cols, value_col), small, group_cols, "left_semi")
              .groupBy(*group_cols)
