@@ -462,3 +462,46 @@ def run_order_items_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     publish(fact.withColumn("order_year", F.year("order_purchase_timestamp")), name,
             partition_by=["order_year"])
     return spark.table(name).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- seller hand-off
+
+SELLER_LATE_SHIPMENTS_SQL = """
+WITH l AS (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date FROM order_items),
+o AS (SELECT DISTINCT order_id, order_delivered_carrier_date FROM shop_orders)
+SELECT l.seller_id, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE o.order_delivered_carrier_date IS NOT NULL
+                        AND l.shipping_limit_date IS NOT NULL) AS handed_over,
+       COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > l.shipping_limit_date) AS late_lines,
+       CAST(COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > l.shipping_limit_date) AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE o.order_delivered_carrier_date IS NOT NULL
+                                   AND l.shipping_limit_date IS NOT NULL), 0) AS late_share
+FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1
+"""
+
+
+def seller_late_shipments(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: lines, lines handed to the carrier, and how many after their limit.
+
+    A line is late when its order reached the carrier after the line's shipping limit.
+    Lines are distinct (order, line number, seller, limit) records of known orders; the
+    share is over lines with both dates, NULL when there are none.
+    """
+    lines = items.select("order_id", "order_item_id", "seller_id",
+                         "shipping_limit_date").distinct()
+    handoff = orders.select("order_id", "order_delivered_carrier_date").distinct()
+    both = (F.col("order_delivered_carrier_date").isNotNull()
+            & F.col("shipping_limit_date").isNotNull())
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    return (lines.join(handoff, "order_id")
+            .groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(both).alias("handed_over"),
+                 F.count_if(late).alias("late_lines"))
+            .withColumn("late_share", F.try_divide(F.col("late_lines").cast("double"),
+                                                   F.col("handed_over").cast("double"))))
+
+
+def run_seller_late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = Marketplace(spark, source_dir)
+    return seller_late_shipments(shop.items, shop.orders)

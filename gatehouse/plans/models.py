@@ -111,7 +111,7 @@ def review_bad_score_model(orders: DataFrame, items: DataFrame, payments: DataFr
     score = data.where(F.col("order_purchase_timestamp") >= F.lit(cutoff))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=REVIEW_FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4,
                       stepSize=0.1, seed=seed),
     ]).fit(train)
     scored = model.transform(score)
@@ -212,7 +212,7 @@ def delivery_days_model(orders: DataFrame, customers: DataFrame, items: DataFram
                       handleInvalid="keep"),
         VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features"),
         GBTRegressor(labelCol="days", featuresCol="features", lossType="absolute",
-                     maxIter=60, maxDepth=5, stepSize=0.1, maxBins=64, seed=seed),
+                     maxIter=20, maxDepth=5, stepSize=0.1, maxBins=64, seed=seed),
     ]).fit(train)
     return model.transform(score).select(
         "order_id", F.col("prediction").cast("double").alias("predicted_days"))

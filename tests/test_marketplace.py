@@ -27,6 +27,7 @@ CASES = [
     (mk.run_review_score_by_seller, mk.REVIEW_SCORE_BY_SELLER_SQL),
     (mk.run_payment_item_reconciliation, mk.PAYMENT_ITEM_RECONCILIATION_SQL),
     (mk.run_order_items_fact, mk.ORDER_ITEMS_FACT_SQL),
+    (mk.run_seller_late_shipments, mk.SELLER_LATE_SHIPMENTS_SQL),
     (geo.run_zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.run_zip_city_names, geo.ZIP_CITY_NAMES_SQL),
     (geo.run_customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL),
