@@ -10,7 +10,7 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.session import ensure_checkpoint_dir
@@ -63,10 +63,11 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges linking each member of a group to the group's smallest member.
 
     Connects every group's members with one edge per member instead of one per pair, so
-    a large group adds edges in proportion to its size.
+    a large group adds edges in proportion to its size. The smallest member comes from a
+    per-group aggregate joined back, which adaptive execution can split for a huge group.
     """
     pairs = memberships.select(group, member).where(F.col(member).isNotNull()).distinct()
-    first = F.min(member).over(Window.partitionBy(group))
-    return (pairs.withColumn("b", first)
+    first = pairs.groupBy(group).agg(F.min(member).alias("b"))
+    return (pairs.join(first, group)
             .where(F.col(member) != F.col("b"))
             .select(F.col(member).alias("a"), "b"))

@@ -13,7 +13,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -485,12 +485,19 @@ FROM shop_orders
 
 
 def classify_orders(orders: DataFrame, statuses=schemas.ORDER_STATUSES) -> DataFrame:
-    """Each order row with the first row rule it breaks, or NULL when accepted."""
+    """Each order row with the first row rule it breaks, or NULL when accepted.
+
+    Repeated ids are found by counting rows per id (combined on each task before the
+    shuffle) and joining the counts back, a join that adaptive execution can split when
+    one id is very frequent.
+    """
     status = F.col("order_status")
-    repeated = F.count(F.lit(1)).over(Window.partitionBy("order_id")) > 1
+    repeated_ids = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n"))
+                    .where(F.col("__n") > 1).select("order_id", F.lit(True).alias("__repeated")))
+    flagged = orders.join(repeated_ids, "order_id", "left")
     reason = (F.when(status.isNotNull() & ~status.isin(list(statuses)), "status_not_allowed")
-              .when(repeated, "duplicate_order_id"))
-    return orders.withColumn("reason", reason)
+              .when(F.col("__repeated"), "duplicate_order_id"))
+    return flagged.withColumn("reason", reason).select(*orders.columns, "reason")
 
 
 def quarantine_orders(orders: DataFrame, accepted: str, quarantine: str) -> tuple[str, str]:
