@@ -36,8 +36,8 @@ def raw_to_mart(spark: SparkSession, exports: Mapping[str, str], lake: Lakehouse
     One row per landed export (``rows`` landed; ``success`` and ``promoted`` only for the
     three validated tables) and one row for the mart (``rows`` when rebuilt, else NULL).
     """
-    landed = ingest(spark, exports, lake.raw_path)
-    sources = {VALIDATED[t]: spark.read.parquet(lake.raw_path(t)) for t in VALIDATED}
+    landed = ingest(spark, exports, lambda table: lake.raw_table(spark, table))
+    sources = {VALIDATED[t]: spark.table(lake.raw_table(spark, t)) for t in VALIDATED}
     outcomes = {o.table_name: o for o in validate_and_promote(
         spark, sources, lake, run_id, run_time, row_bounds, min_bounds)}
     rows = []

@@ -1,4 +1,4 @@
-"""Layered tables: a path-based raw zone plus catalog schemas for the other layers.
+"""Layered tables: catalog schemas for the raw, testing, staging and warehouse layers.
 
 A published table ``layer.name`` is a catalog view over one immutable version table
 ``layer.name__v<stamp>``. A write produces a new version and then replaces the view in a
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "gatehouse.version"
+RAW = "raw"
 
 
 class TableNotEmptyError(RuntimeError):
@@ -48,9 +49,14 @@ class Lakehouse:
     namespace: str = ""
 
     def raw_path(self, table: str) -> str:
-        """Landing location of a raw dataset: ``<root>/raw/<table>.parquet``."""
+        """Folder of a raw dataset appended by a stream: ``<root>/raw/<table>.parquet``."""
         return f"{self.root.rstrip('/')}/raw/{table}.parquet"
 
+    def raw_table(self, spark: SparkSession, table: str) -> str:
+        """Catalog name of a landed raw table, creating the raw layer if needed."""
+        self.create_layer(spark, RAW)
+        return self.table(RAW, table)
+
     def schema(self, layer: str) -> str:
         return f"{self.namespace}{layer}"
 

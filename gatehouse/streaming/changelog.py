@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``.
+    """A ``foreachBatch`` function writing each batch to its own attempt folder.
 
-    Overwriting the batch's own folder makes a replay after a failure idempotent.
+    Rows go to ``<path>/batch_id=<id>/attempt=<stamp>``. A batch replayed after a failure
+    writes a second attempt instead of touching the first, and readers use only the
+    latest attempt of each batch, so a replay never counts rows twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        (batch.write.mode("errorifexists")
+         .parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"))
     return write
 
 
 def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All changelog rows with their ``batch_id``."""
-    full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    return spark.read.schema(full).parquet(path)
+    """Changelog rows of the latest attempt of every batch, with their ``batch_id``."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType()),
+                                       StructField("attempt", StringType())])
+    log = spark.read.schema(full).parquet(path)
+    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_state(spark: SparkSession, path: str, schema: StructType,
