@@ -3,7 +3,7 @@
 Features are built with DataFrame aggregates per order, and models are trained with
 Spark ML, so both feature building and training run distributed. Training uses orders
 purchased before a cut-off date and predictions cover orders on or after it, so no model
-sees the period it is judged on.
+sees the period it is evaluated on.
 """
 
 from __future__ import annotations
