@@ -450,6 +450,21 @@ def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: shop.table(name) for name in MARKETPLACE_TABLES}
 
 
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE v IS NULL) AS null_count, COUNT(DISTINCT v) AS distinct_count,
+       100.0 * COUNT(*) FILTER (WHERE v IS NULL) / COUNT(*) AS null_percent
+FROM (WITH c AS (SELECT COLUMNS(*)::VARCHAR FROM {t})
+      SELECT * FROM c UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+GROUP BY column_name""" for t in MARKETPLACE_TABLES)
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, COUNT(*) AS row_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows
+FROM {t}""" for t in MARKETPLACE_TABLES)
+
+
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_tables(_all_tables(spark, source_dir))
 

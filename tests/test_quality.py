@@ -121,6 +121,8 @@ CHECKS = [
     (q.run_orphan_keys_report, q.ORPHAN_KEYS_REPORT_SQL),
     (q.run_customer_key_conflicts, q.CUSTOMER_KEY_CONFLICTS_SQL),
     (q.run_quarantine_bad_orders, q.QUARANTINE_BAD_ORDERS_SQL),
+    (q.run_column_profile, q.COLUMN_PROFILE_SQL),
+    (q.run_duplicate_rows_report, q.DUPLICATE_ROWS_REPORT_SQL),
 ]
 
 
