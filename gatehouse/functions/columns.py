@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 
 import pandas as pd
@@ -40,6 +41,16 @@ def purchase_year(ts: Column | str) -> Column:
     return F.year(ts)
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal for a zone-less date and time.
+
+    ``F.lit`` of a Python datetime yields a zoned timestamp interpreted in the Python
+    process's local zone; comparing wall-clock columns with it would shift with the
+    machine's zone. This literal is the same everywhere.
+    """
+    return F.to_timestamp_ntz(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")))
+
+
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance between two points given in degrees, on a sphere."""

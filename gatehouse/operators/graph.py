@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from gatehouse.session import ensure_checkpoint_dir
 
 
-def _oriented(edges: DataFrame) -> DataFrame:
-    """Edges as (hi, lo) with hi > lo, self-loops and repeats removed."""
-    return (edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-            .where(F.col("hi") != F.col("lo")).distinct())
+def _oriented(edges: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Edges as (hi, lo) with hi > lo, self-loops removed, and repeats unless ``dedupe``."""
+    oriented = (edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                .where(F.col("hi") != F.col("lo")))
+    return oriented.distinct() if dedupe else oriented
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     linked = both.join(smallest, "u").where(F.col("v") > F.col("u"))
-    return _oriented(linked.select(F.col("v").alias("a"), F.col("m").alias("b")))
+    # Repeats are harmless here: the small-star step groups and de-duplicates.
+    return _oriented(linked.select(F.col("v").alias("a"), F.col("m").alias("b")), dedupe=False)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -37,6 +39,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(spokes.unionByName(hub))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node links to at most one smaller node, which links nowhere further.
+
+    Every round preserves connectivity, so once the edges form such stars, each star is a
+    whole component centred on its smallest node and the rounds can stop.
+    """
+    marks = (edges.select(F.col("hi").alias("node"), F.lit(1).alias("out"),
+                          F.lit(0).alias("target"))
+             .unionByName(edges.select(F.col("lo").alias("node"), F.lit(0).alias("out"),
+                                       F.lit(1).alias("target"))))
+    per_node = marks.groupBy("node").agg(F.sum("out").alias("out"),
+                                         F.max("target").alias("target"))
+    return per_node.where((F.col("out") > 1)
+                          | ((F.col("out") >= 1) & (F.col("target") == 1))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -45,15 +63,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        unchanged = (following.count() == current.count()
-                     and following.exceptAll(current).isEmpty())
-        current = following
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (nodes.distinct().join(labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import haversine_km
+from gatehouse.functions.columns import haversine_km, wall_clock
 from gatehouse.operators.relational import null_safe_join
 from gatehouse.plans.geo import zip_centroids
 from gatehouse.plans.marketplace import fractional_days
@@ -107,8 +107,8 @@ def review_bad_score_model(orders: DataFrame, items: DataFrame, payments: DataFr
     data = (review_features(orders, items, payments)
             .join(review_labels(reviews), "order_id")
             .where(F.col("order_purchase_timestamp").isNotNull()))
-    train = data.where(F.col("order_purchase_timestamp") < F.lit(cutoff))
-    score = data.where(F.col("order_purchase_timestamp") >= F.lit(cutoff))
+    train = data.where(F.col("order_purchase_timestamp") < wall_clock(cutoff))
+    score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=REVIEW_FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4,
@@ -203,8 +203,8 @@ def delivery_days_model(orders: DataFrame, customers: DataFrame, items: DataFram
     cut-off. States enter as indexed categories; unseen states share one index.
     """
     data = delivery_features(orders, customers, items, sellers, products, geolocation)
-    train = data.where(F.col("order_purchase_timestamp") < F.lit(cutoff))
-    score = data.where(F.col("order_purchase_timestamp") >= F.lit(cutoff))
+    train = data.where(F.col("order_purchase_timestamp") < wall_clock(cutoff))
+    score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
     model = Pipeline(stages=[
         StringIndexer(inputCol="customer_state", outputCol="state_index",
                       handleInvalid="keep"),

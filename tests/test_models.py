@@ -5,6 +5,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
+from gatehouse.functions.columns import wall_clock
+
 from gatehouse.plans import models
 from gatehouse.sources.tables import Marketplace
 
@@ -21,7 +23,7 @@ def test_bad_review_model_ranks_held_out_orders(spark, odd_dir):
     shop = Marketplace(spark, odd_dir)
     scored = models.run_review_bad_score_model(spark, odd_dir)
     expected = (shop.reviews.join(shop.orders.dropDuplicates(["order_id"]), "order_id")
-                .where(F.col("order_purchase_timestamp") >= F.lit(models.CUTOFF))
+                .where(F.col("order_purchase_timestamp") >= wall_clock(models.CUTOFF))
                 .select("order_id").distinct())
     assert scored.count() == expected.count() == scored.select("order_id").distinct().count()
     got = scored.join(models.review_labels(shop.reviews), "order_id").toPandas()
@@ -33,10 +35,10 @@ def test_delivery_model_beats_state_medians(spark, odd_dir):
     shop = Marketplace(spark, odd_dir)
     predicted = models.run_delivery_days_model(spark, odd_dir)
     target = models.delivery_target_orders(shop.orders)
-    recent = target.where(F.col("order_purchase_timestamp") >= F.lit(models.CUTOFF))
+    recent = target.where(F.col("order_purchase_timestamp") >= wall_clock(models.CUTOFF))
     assert predicted.count() == recent.count()
     states = shop.customers.select("customer_id", "customer_state")
-    train = (target.where(F.col("order_purchase_timestamp") < F.lit(models.CUTOFF))
+    train = (target.where(F.col("order_purchase_timestamp") < wall_clock(models.CUTOFF))
              .join(states, "customer_id", "left"))
     medians = train.groupBy(F.col("customer_state").alias("m_state")).agg(
         F.median("days").alias("median"))
