@@ -251,14 +251,18 @@ def weekly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def weekly_order_forecast(orders: DataFrame, customers: DataFrame, horizon: int = 4,
-                          history: int = 8, alpha: float = 0.3) -> DataFrame:
+                          history: int = 8, alpha: float = 0.3,
+                          as_of: dt.datetime | None = None) -> DataFrame:
     """Orders per state for each of the ``horizon`` weeks after the last purchase week.
 
     The last week of the data is usually partial and is left out of the history. Each
     state's level is an exponentially weighted mean of its last ``history`` complete
     weeks (weight ``alpha`` on the newest), and its trend the mean weekly change over
-    them; the forecast is level plus trend times the horizon, never below zero.
+    them; the forecast is level plus trend times the horizon, never below zero. With
+    ``as_of``, only orders purchased before it are used, for back-testing.
     """
+    if as_of is not None:
+        orders = orders.where(F.col("order_purchase_timestamp") < wall_clock(as_of))
     weekly = weekly_orders(orders, customers)
     last = weekly.agg(F.max("week").alias("last_week"))
     complete = weekly.join(F.broadcast(last), how="inner").where(

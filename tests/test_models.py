@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import wall_clock
-
 from gatehouse.plans import models
 from gatehouse.sources.tables import Marketplace
 
@@ -62,3 +63,20 @@ def test_weekly_forecast_covers_every_state_and_horizon(spark, odd_dir):
     assert (pd.to_datetime(forecast.week_start) > pd.Timestamp(last)).all()
     per_state = forecast.groupby(forecast.customer_state.fillna("<none>")).size()
     assert (per_state == 4).all()
+
+
+def test_weekly_forecast_backtest_beats_long_run_mean(spark, data_root):
+    shop = Marketplace(spark, f"{data_root}/sf0.01")
+    weekly = models.weekly_orders(shop.orders, shop.customers).toPandas()
+    weekly["key"] = weekly.customer_state.fillna("<none>")
+    for as_of in (dt.datetime(2019, 6, 3), dt.datetime(2018, 11, 5)):
+        forecast = models.weekly_order_forecast(shop.orders, shop.customers,
+                                                as_of=as_of).toPandas()
+        forecast["key"] = forecast.customer_state.fillna("<none>")
+        past = weekly[pd.to_datetime(weekly.week) < pd.Timestamp(as_of) - pd.Timedelta(days=7)]
+        long_run = past.groupby("key").orders.mean()
+        held_out = forecast.merge(weekly, left_on=["key", "week_start"],
+                                  right_on=["key", "week"], how="left").fillna({"orders": 0})
+        ours = (held_out.forecast_orders - held_out.orders).abs().mean()
+        naive = (held_out.key.map(long_run).fillna(0) - held_out.orders).abs().mean()
+        assert ours < naive
