@@ -263,12 +263,12 @@ def run_top_customers_by_state(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_distinct_buyers_by_month(mart: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact rows and estimated distinct buyers per purchase month, from one sketch pass."""
-    rows = mart.groupBy("order_year_month").agg(F.count(F.lit(1)).alias("mart_rows"))
-    buyers = distinct_estimate(mart, ["order_year_month"], "customer_unique_id",
-                               "approx_buyers", lg_config_k=lg_config_k)
-    return null_safe_join(rows, buyers, ["order_year_month"], "left").select(
-        "order_year_month", "mart_rows",
-        F.coalesce("approx_buyers", F.lit(0)).cast("bigint").alias("approx_buyers"))
+    estimated = distinct_estimate(mart, ["order_year_month"], "customer_unique_id",
+                                  "approx_buyers", lg_config_k=lg_config_k,
+                                  extra_aggs=[F.count(F.lit(1)).alias("mart_rows")])
+    return estimated.select("order_year_month", "mart_rows",
+                            F.coalesce("approx_buyers", F.lit(0)).cast("bigint")
+                            .alias("approx_buyers"))
 
 
 def run_approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

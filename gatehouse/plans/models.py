@@ -22,6 +22,7 @@ from gatehouse.functions.columns import haversine_km, wall_clock
 from gatehouse.operators.relational import null_safe_join
 from gatehouse.plans.geo import zip_centroids
 from gatehouse.plans.marketplace import fractional_days
+from gatehouse.session import ensure_checkpoint_dir
 from gatehouse.sources.tables import Marketplace
 
 CUTOFF = dt.datetime(2019, 1, 1)
@@ -231,18 +232,22 @@ def weekly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per purchase week (Monday start) and customer state.
 
     Every state gets a row for every week from its first to the last week of the data,
-    zero when it had no orders; the calendar is states times weeks, tiny next to orders.
+    zero when it had no orders. Orders are aggregated once into per-(state, week) counts,
+    which are checkpointed: they are bounded by states times weeks, not by orders, and
+    every later step reads them instead of scanning the orders again.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
     buyer = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
     placed = (orders.where(F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id",
                       F.to_date(F.date_trunc("week", "order_purchase_timestamp")).alias("week"))
               .join(buyer, "customer_id", "left"))
-    counts = placed.groupBy("customer_state", "week").agg(
-        F.count_distinct("order_id").alias("orders"))
-    last_week = counts.agg(F.max("week").alias("last_week"))
-    spans = (counts.groupBy("customer_state").agg(F.min("week").alias("first_week"))
-             .join(F.broadcast(last_week), how="inner"))
+    counts = (placed.groupBy("customer_state", "week")
+              .agg(F.count_distinct("order_id").alias("orders"))).checkpoint()
+    everything = Window.partitionBy(F.lit(1))
+    spans = (counts.groupBy("customer_state").agg(F.min("week").alias("first_week"),
+                                                  F.max("week").alias("state_last"))
+             .withColumn("last_week", F.max("state_last").over(everything)))
     calendar = spans.select("customer_state", F.explode(
         F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week"))
     return (null_safe_join(calendar, counts, ["customer_state", "week"], "left")
@@ -263,10 +268,9 @@ def weekly_order_forecast(orders: DataFrame, customers: DataFrame, horizon: int
     """
     if as_of is not None:
         orders = orders.where(F.col("order_purchase_timestamp") < wall_clock(as_of))
-    weekly = weekly_orders(orders, customers)
-    last = weekly.agg(F.max("week").alias("last_week"))
-    complete = weekly.join(F.broadcast(last), how="inner").where(
-        F.col("week") < F.col("last_week"))
+    weekly = weekly_orders(orders, customers).withColumn(
+        "last_week", F.max("week").over(Window.partitionBy(F.lit(1))))
+    complete = weekly.where(F.col("week") < F.col("last_week"))
     newest_first = Window.partitionBy("customer_state").orderBy(F.col("week").desc())
     recent = (complete.withColumn("age", F.row_number().over(newest_first) - 1)
               .where(F.col("age") < history))
