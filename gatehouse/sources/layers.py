@@ -101,8 +101,8 @@ def table_versions(spark: SparkSession, name: str) -> list[str]:
 
 
 def _new_version_name(name: str) -> str:
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-    return f"{name}__v{stamp}{uuid.uuid4().hex[:8]}"
+    """A fresh version name that sorts after every earlier one (nanosecond clock first)."""
+    return f"{name}__v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
