@@ -9,6 +9,7 @@ whatever the outcome.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from gatehouse.sources.declared import DeclaredSchema, load_declared, required_n
 from gatehouse.sources.layers import Lakehouse, append, copy_table, publish, table_exists
 from gatehouse.sources.tables import (CUSTOMERS, MARKETPLACE_TABLES, ORDERS, PAYMENTS, Marketplace)
 
+LOG = logging.getLogger("gatehouse.quality")
+
 SCRATCH = "testing"
 STAGING = "staging"
 QUALITY = "quality"
@@ -317,8 +320,11 @@ def gate_table(spark: SparkSession, table: str, testing: str, suite: Suite, stag
             record_results(spark, rows, run_id, run_time, history)
     except Exception as exc:  # a crashed check is a failed check, reported below
         success, error = False, f"{type(exc).__name__}: {exc}"
+        LOG.error("suite %s on %s could not be evaluated: %s", suite.name, table, error)
     if success:
         copy_table(spark, testing, staging)
+    elif error is None:
+        LOG.warning("suite %s failed on %s; staging left unchanged", suite.name, table)
     staged = spark.table(staging).count() if table_exists(spark, staging) else 0
     return GateOutcome(table, True, success, success, staged, error)
 
@@ -360,6 +366,7 @@ def validate_and_promote(spark: SparkSession, sources: Mapping[str, DataFrame],
             try:
                 load_declared(source, declared, testing)
             except Exception as exc:  # a rejected or crashed load promotes nothing
+                LOG.error("load of %s rejected in run %s: %s", table, run_id, exc)
                 staged = spark.table(staging).count() if table_exists(spark, staging) else 0
                 outcomes.append(GateOutcome(table, False, False, False, staged,
                                             f"{type(exc).__name__}: {exc}"))
