@@ -6,6 +6,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -34,11 +35,58 @@ def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return log.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def _snapshot_folder(path: str) -> str:
+    return f"{path.rstrip('/')}.snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(last batch covered, attempt) of the newest snapshot, or None if there is none."""
+    try:
+        marks = (spark.read.parquet(_snapshot_folder(path))
+                 .select("upto", "attempt").distinct().collect())
+    except AnalysisException:
+        return None
+    if not marks:
+        return None
+    best = max(marks, key=lambda r: (r["upto"], r["attempt"]))
+    return int(best["upto"]), str(best["attempt"])
+
+
+def _reduce_latest(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def latest_state(spark: SparkSession, path: str, schema: StructType,
                  keys: Sequence[str]) -> DataFrame:
-    """The most recent row of every key: the aggregate's current state."""
-    values = [f.name for f in schema.fields if f.name not in keys]
+    """The most recent row of every key: the aggregate's current state.
+
+    Reads the newest snapshot (see ``compact``) and only the batches after it, so the
+    cost follows the state size plus recent changes, not the stream's whole history.
+    """
     log = read_changelog(spark, path, schema)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    snapshot = _newest_snapshot(spark, path)
+    if snapshot is not None:
+        upto, attempt = snapshot
+        base = (spark.read.schema(schema).parquet(
+            f"{_snapshot_folder(path)}/upto={upto}/attempt={attempt}")
+            .withColumn("batch_id", F.lit(upto).cast("long")))
+        log = base.unionByName(log.where(F.col("batch_id") > upto))
+    return _reduce_latest(log, schema, keys)
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int:
+    """Write the current state as a snapshot covering every batch so far; returns that batch.
+
+    Snapshots are written beside the changelog under ``<path>.snapshots``; the changelog
+    itself is left as it is. Later reads start from the newest snapshot.
+    """
+    covered = read_changelog(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return -1
+    state = latest_state(spark, path, schema, keys)
+    attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+    (state.write.mode("errorifexists")
+     .parquet(f"{_snapshot_folder(path)}/upto={covered}/attempt={attempt}"))
+    return int(covered)

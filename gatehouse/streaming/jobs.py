@@ -18,7 +18,7 @@ from gatehouse.functions.columns import MONEY_SUM_TYPE
 from gatehouse.plans.mart import mart_from_totals, publish_mart
 from gatehouse.operators.checks import (SUITE_COLUMNS, DistinctValuesInSet, RowCountBetween,
                                         Suite, ValuesUnique)
-from gatehouse.streaming.changelog import batch_writer, latest_state
+from gatehouse.streaming.changelog import batch_writer, compact, latest_state
 
 
 def _run(query_writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -61,6 +61,11 @@ def start_payment_totals(payments: DataFrame, changelog: str, checkpoint: str,
                 checkpoint, trigger_once)
 
 
+def compact_payment_totals(spark: SparkSession, changelog: str) -> int:
+    """Snapshot the totals so later reads skip the batches before it."""
+    return compact(spark, changelog, TOTALS_STATE, ["order_id"])
+
+
 def current_payment_totals(spark: SparkSession, changelog: str) -> DataFrame:
     """Totals as of the last processed batch: order_id, total_order_value, payment_rows."""
     state = latest_state(spark, changelog, TOTALS_STATE, ["order_id"])

@@ -27,6 +27,7 @@ def test_payment_totals_survive_restart_and_late_rows(spark):
     drop(spark, [("o1", 1, "boleto", 1, 10.10), ("o2", 1, "voucher", 1, None)], PAYMENT_DDL,
          folder, "a")
     jobs.start_payment_totals(stream(spark, folder, PAYMENT_DDL), changelog, progress)
+    assert jobs.compact_payment_totals(spark, changelog) >= 0
     # A late payment of o1, a repeated row and a first value for o2 arrive after a restart.
     drop(spark, [("o1", 2, "voucher", 1, 20.20), ("o1", 2, "voucher", 1, 20.20),
                  ("o2", 2, "boleto", 1, 5.0)], PAYMENT_DDL, folder, "b")
@@ -35,6 +36,10 @@ def test_payment_totals_survive_restart_and_late_rows(spark):
     got = {r["order_id"]: (r["total_order_value"], r["payment_rows"])
            for r in jobs.current_payment_totals(spark, changelog).collect()}
     assert got == {"o1": (50.5, 3), "o2": (5.0, 2)}
+    jobs.compact_payment_totals(spark, changelog)
+    again = {r["order_id"]: (r["total_order_value"], r["payment_rows"])
+             for r in jobs.current_payment_totals(spark, changelog).collect()}
+    assert again == got
 
 
 def test_daily_orders_count_late_rows_once(spark):
