@@ -188,3 +188,20 @@ def refresh_mart(spark: SparkSession, orders_path: str, customers_path: str,
     customers = spark.read.schema(customers_schema).parquet(customers_path)
     totals = current_payment_totals(spark, totals_changelog)
     return publish_mart(mart_from_totals(orders, customers, totals), lake, layer)
+
+
+def advance_order_value_mart(spark: SparkSession, orders: DataFrame, customers: DataFrame,
+                             payments: DataFrame, folder: str, lake,
+                             layer: str = "warehouse") -> str:
+    """Process everything that has arrived on the three streams, then republish the mart.
+
+    ``folder`` holds the landed rows, payment totals and the three checkpoints; calling
+    this again with the same folder resumes each stream where it stopped. Returns the
+    published mart's name.
+    """
+    base = folder.rstrip("/")
+    start_file_landing(orders, f"{base}/orders/landed", f"{base}/orders/progress")
+    start_file_landing(customers, f"{base}/customers/landed", f"{base}/customers/progress")
+    start_payment_totals(payments, f"{base}/payments/totals", f"{base}/payments/progress")
+    return refresh_mart(spark, f"{base}/orders/landed", f"{base}/customers/landed",
+                        f"{base}/payments/totals", orders.schema, customers.schema, lake, layer)
