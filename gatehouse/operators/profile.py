@@ -6,19 +6,14 @@ keys), so the work is a scan of the needed columns and a shuffle of distinct val
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, FloatType, LongType, StringType,
                                StructField, StructType)
 
-
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+from gatehouse.operators.relational import union_all
 
 
 def _canonical(df: DataFrame, name: str):
@@ -38,7 +33,7 @@ def _cells(tables: Mapping[str, DataFrame], value) -> DataFrame:
                      value(df, name).alias("v"))
             for name in df.columns]))
         parts.append(df.select(cells.alias("x")).select("x.*"))
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def _column_list(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -139,7 +134,7 @@ def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union_all([duplicate_rows(df, name) for name, df in tables.items()])
+    return union_all([duplicate_rows(df, name) for name, df in tables.items()])
 
 
 def dangling_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,

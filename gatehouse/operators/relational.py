@@ -61,6 +61,14 @@ def ranked_top(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequenc
             .where(F.col(rank_col) <= n))
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns, matched by name, keeping every row."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key."""

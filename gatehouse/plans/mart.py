@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import MONEY_SUM_TYPE, exact_sum, purchase_year, year_month
-from gatehouse.operators.relational import (delivered_orders, null_safe_join,
-                                            order_payment_totals, orders_with_customers,
-                                            orders_with_payment_totals, ranked_top)
+from gatehouse.operators.relational import (delivered_orders, order_payment_totals,
+                                            orders_with_customers, orders_with_payment_totals,
+                                            ranked_top)
 from gatehouse.operators.sketches import distinct_estimate
 from gatehouse.session import new_run_folder, new_run_name
 from gatehouse.sources.layers import Lakehouse, publish

@@ -25,8 +25,9 @@ from gatehouse.operators.checks import (SUITE_COLUMNS, SUITE_RESULT_SCHEMA, Dist
                                         check_rows, run_suite)
 from gatehouse.operators.profile import (approx_distinct_profile, dangling_keys,
                                          duplicate_rows_report, key_conflicts, profile_tables)
+from gatehouse.operators.relational import union_all
 from gatehouse.session import new_run_folder, new_run_name
-from gatehouse.sources.declared import DeclaredSchema, load_declared, required_null_counts
+from gatehouse.sources.declared import load_declared, required_null_counts
 from gatehouse.sources.layers import Lakehouse, append, copy_table, publish, table_exists
 from gatehouse.sources.tables import (CUSTOMERS, MARKETPLACE_TABLES, ORDERS, PAYMENTS, Marketplace)
 
@@ -38,13 +39,6 @@ QUALITY = "quality"
 HISTORY_TABLE = "validation_history"
 
 
-def _union_all(frames):
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 # ---------------------------------------------------------------- single checks
 
 CHECK_SQL_COLUMNS = ("table_name, check_type, column_name, success, observed_value, "
@@ -100,19 +94,19 @@ CHECK_MIN_BETWEEN_SQL = _min_sql(PAYMENTS, "payment_value", *schemas.MIN_PAYMENT
 def run_check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
     check = RowCountBetween(*schemas.ROW_COUNT_BOUNDS)
-    return _union_all([check_rows(shop.orders, ORDERS, [check]),
+    return union_all([check_rows(shop.orders, ORDERS, [check]),
                        check_rows(shop.customers, CUSTOMERS, [check])])
 
 
 def run_check_unique_values(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
-    return _union_all([check_rows(shop.orders, ORDERS, [ValuesUnique("order_id")]),
+    return union_all([check_rows(shop.orders, ORDERS, [ValuesUnique("order_id")]),
                        check_rows(shop.customers, CUSTOMERS, [ValuesUnique("customer_id")])])
 
 
 def run_check_values_in_set(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
-    return _union_all([
+    return union_all([
         check_rows(shop.orders, ORDERS,
                    [DistinctValuesInSet("order_status", schemas.ORDER_STATUSES)]),
         check_rows(shop.payments, PAYMENTS,
@@ -278,7 +272,7 @@ REQUIRED_COLUMN_NULLS_SQL = "\nUNION ALL\n".join(
 
 def run_required_column_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
-    return _union_all([required_null_counts(shop.table(raw), declared, raw)
+    return union_all([required_null_counts(shop.table(raw), declared, raw)
                        for raw, declared in LOADS.values()])
 
 
@@ -447,7 +441,7 @@ FROM {c} x""" for c, cc, p, pc in ORPHAN_LINKS)
 
 def run_orphan_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
-    return _union_all([dangling_keys(shop.table(c), cc, shop.table(p), pc,
+    return union_all([dangling_keys(shop.table(c), cc, shop.table(p), pc,
                                      _link_name(c, cc, p, pc))
                        for c, cc, p, pc in ORPHAN_LINKS])
 

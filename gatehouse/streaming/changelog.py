@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+def _attempt_name() -> str:
+    """A folder value that sorts by time and never reads back as a number."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
 def batch_writer(path: str):
     """A ``foreachBatch`` function writing each batch to its own attempt folder.
 
@@ -20,7 +25,7 @@ def batch_writer(path: str):
     latest attempt of each batch, so a replay never counts rows twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        attempt = _attempt_name()
         (batch.write.mode("errorifexists")
          .parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"))
     return write
@@ -39,10 +44,13 @@ def _snapshot_folder(path: str) -> str:
     return f"{path.rstrip('/')}.snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+def _newest_snapshot(spark: SparkSession, path: str,
+                     schema: StructType) -> tuple[int, str] | None:
     """(last batch covered, attempt) of the newest snapshot, or None if there is none."""
+    full = StructType(schema.fields + [StructField("upto", LongType()),
+                                       StructField("attempt", StringType())])
     try:
-        marks = (spark.read.parquet(_snapshot_folder(path))
+        marks = (spark.read.schema(full).parquet(_snapshot_folder(path))
                  .select("upto", "attempt").distinct().collect())
     except AnalysisException:
         return None
@@ -66,7 +74,7 @@ def latest_state(spark: SparkSession, path: str, schema: StructType,
     cost follows the state size plus recent changes, not the stream's whole history.
     """
     log = read_changelog(spark, path, schema)
-    snapshot = _newest_snapshot(spark, path)
+    snapshot = _newest_snapshot(spark, path, schema)
     if snapshot is not None:
         upto, attempt = snapshot
         base = (spark.read.schema(schema).parquet(
@@ -86,7 +94,7 @@ def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[s
     if covered is None:
         return -1
     state = latest_state(spark, path, schema, keys)
-    attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+    attempt = _attempt_name()
     (state.write.mode("errorifexists")
      .parquet(f"{_snapshot_folder(path)}/upto={covered}/attempt={attempt}"))
     return int(covered)
