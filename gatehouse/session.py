@@ -36,6 +36,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, conf: dict | None
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions expose no context
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that jobs may write scratch and published data under.
 
@@ -44,21 +52,27 @@ def shared_root(spark: SparkSession) -> str:
     executor, unlike a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
+    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder.
+
+    Sessions without a local context take the folder from ``spark.checkpoint.dir``.
+    """
+    context = _context(spark)
+    if context is None:
+        return shared_root(spark)
+    current = context.getCheckpointDir()
     if current:
         return current
-    root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/gatehouse-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(f"{shared_root(spark)}/gatehouse-checkpoints")
+    return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
