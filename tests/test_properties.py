@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import tempfile
 
+import duckdb
+import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -94,3 +96,43 @@ def test_streaming_suite_matches_batch_suite(spark):
     streamed = jobs.suite_from_key_value_counts(spark, f"{folder}/log", "o", suite)
     batch = run_suite(spark.createDataFrame(first + second, ddl), "o", suite)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+order_rows = st.lists(st.tuples(
+    st.sampled_from(["o1", "o2", "o3", "o4"]),
+    st.sampled_from([None, "c1", "c2", "c9"]),
+    st.sampled_from([None, "delivered", "Delivered", " delivered", "shipped"]),
+    st.sampled_from([None, dt.datetime(2017, 12, 31, 23, 59, 59), dt.datetime(2018, 1, 1)])),
+    max_size=8)
+customer_rows = st.lists(st.tuples(
+    st.sampled_from(["c1", "c2", "c3"]), st.sampled_from(["u1", "u2"]),
+    st.sampled_from([None, "SP", "sp"])), max_size=5)
+payment_rows = st.lists(st.tuples(
+    st.sampled_from(["o1", "o2", "o3", "o9"]),
+    st.one_of(st.none(), st.sampled_from([0.0, 0.1, 0.2, 10.1, 99.99]))), max_size=8)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(orders=order_rows, customers=customer_rows, payments=payment_rows)
+def test_mart_matches_reference_sql_on_random_rows(spark, orders, customers, payments):
+    o_ddl = "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz"
+    c_ddl = "customer_id string, customer_unique_id string, customer_state string"
+    p_ddl = "order_id string, payment_value double"
+    got = mart.build_order_value_mart(spark.createDataFrame(orders, o_ddl),
+                                      spark.createDataFrame(customers, c_ddl),
+                                      spark.createDataFrame(payments, p_ddl)).collect()
+    con = duckdb.connect()
+    con.register("shop_orders", pd.DataFrame(orders, columns=[
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp"]).astype(
+        {"order_purchase_timestamp": "datetime64[us]"}))
+    con.register("customers", pd.DataFrame(customers, columns=[
+        "customer_id", "customer_unique_id", "customer_state"]))
+    con.register("order_payments", pd.DataFrame(payments, columns=["order_id", "payment_value"]).astype(
+        {"payment_value": "float64"}))
+    want = con.sql(mart.ORDER_VALUE_MART_SQL).fetchall()
+
+    def norm(rows):
+        return sorted((tuple(None if v is None or v != v else (round(v, 6) if isinstance(v, float)
+                                                              else str(v)) for v in r)
+                       for r in rows), key=str)
+    assert norm(map(tuple, got)) == norm(want)
