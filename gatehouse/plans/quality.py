@@ -28,7 +28,8 @@ from gatehouse.operators.profile import (approx_distinct_profile, dangling_keys,
 from gatehouse.operators.relational import union_all
 from gatehouse.session import new_run_folder, new_run_name
 from gatehouse.sources.declared import load_declared, required_null_counts
-from gatehouse.sources.layers import Lakehouse, append, copy_table, publish, table_exists
+from gatehouse.sources.layers import (Lakehouse, append, discard_unpublished, promote, publish,
+                                      table_exists)
 from gatehouse.sources.tables import (CUSTOMERS, MARKETPLACE_TABLES, ORDERS, PAYMENTS, Marketplace)
 
 LOG = logging.getLogger("gatehouse.quality")
@@ -302,8 +303,9 @@ def gate_table(spark: SparkSession, table: str, testing: str, suite: Suite, stag
                run_time: dt.datetime | None = None) -> GateOutcome:
     """Run ``suite`` on a loaded testing table and promote it to staging if it passes.
 
-    The suite reads the immutable version that was loaded, and the promotion copies that
-    same version, so staging receives exactly the rows that were validated. A check that
+    The suite reads the immutable version that was loaded, and promotion hands staging
+    that same version (switching its view when the load was stored for staging, else
+    copying it), so staging receives exactly the rows that were validated. A check that
     errors counts as failed and is reported; staging is then left untouched.
     """
     error = None
@@ -316,9 +318,11 @@ def gate_table(spark: SparkSession, table: str, testing: str, suite: Suite, stag
         success, error = False, f"{type(exc).__name__}: {exc}"
         LOG.error("suite %s on %s could not be evaluated: %s", suite.name, table, error)
     if success:
-        copy_table(spark, testing, staging)
-    elif error is None:
-        LOG.warning("suite %s failed on %s; staging left unchanged", suite.name, table)
+        promote(spark, testing, staging)
+    else:
+        discard_unpublished(spark, testing, staging)
+        if error is None:
+            LOG.warning("suite %s failed on %s; staging left unchanged", suite.name, table)
     staged = spark.table(staging).count() if table_exists(spark, staging) else 0
     return GateOutcome(table, True, success, success, staged, error)
 
@@ -358,7 +362,7 @@ def validate_and_promote(spark: SparkSession, sources: Mapping[str, DataFrame],
             testing = lake.table(scratch, table)
             staging = lake.table(STAGING, table)
             try:
-                load_declared(source, declared, testing)
+                load_declared(source, declared, testing, promote_to=staging)
             except Exception as exc:  # a rejected or crashed load promotes nothing
                 LOG.error("load of %s rejected in run %s: %s", table, run_id, exc)
                 staged = spark.table(staging).count() if table_exists(spark, staging) else 0

@@ -111,14 +111,17 @@ def assert_required_present(df: DataFrame, declared: DeclaredSchema) -> None:
         raise RequiredColumnNullError(f"{declared.name}: NULL in required columns ({detail})")
 
 
-def load_declared(source: DataFrame, declared: DeclaredSchema, target: str) -> str:
+def load_declared(source: DataFrame, declared: DeclaredSchema, target: str,
+                  promote_to: str | None = None) -> str:
     """Replace ``target`` with ``source`` conformed to ``declared``, or reject the load.
 
     The empty typed table is created first if absent. The conformed rows are written as
     a new version and checked for NULLs in required columns; a rejected or failed load
-    leaves the target's earlier content in place.
+    leaves the target's earlier content in place. With ``promote_to``, the rows are
+    stored as a version of that table, so a later ``layers.promote`` needs no copy.
     """
     spark = source.sparkSession
     create_empty_table(spark, target, declared.struct)
     return publish(conform(source, declared), target,
-                   validate=lambda written: assert_required_present(written, declared))
+                   validate=lambda written: assert_required_present(written, declared),
+                   version_of=promote_to)

@@ -105,9 +105,15 @@ def _new_version_name(name: str) -> str:
     return f"{name}__v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
+def _point(spark: SparkSession, name: str, version: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} "
+              f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
+              f"AS SELECT * FROM {_quote(version)}")
+
+
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
             validate: Callable[[DataFrame], None] | None = None,
-            rebalance: bool = True) -> str:
+            rebalance: bool = True, version_of: str | None = None) -> str:
     """Replace the whole content of ``name`` with ``df``, failure-safe.
 
     The rows are written once, as a new version. ``validate`` then runs on the written
@@ -116,9 +122,13 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     ``partition_by``, rows are rebalanced on the partition columns before the write:
     adaptive execution splits large partition values over several tasks, so one hot year
     does not become one task, and each task writes few files.
+
+    ``version_of`` stores the version as a version of another table (for example the
+    staging table a validated load may be promoted to; see ``promote``) while ``name``
+    still reads it.
     """
     spark = df.sparkSession
-    version = _new_version_name(name)
+    version = _new_version_name(version_of or name)
     writer_df = df
     if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
@@ -132,12 +142,32 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     except BaseException:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(version)}")
         raise
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} "
-              f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
-              f"AS SELECT * FROM {_quote(version)}")
+    _point(spark, name, version)
     return version
 
 
+def promote(spark: SparkSession, source: str, target: str) -> str:
+    """Make ``target`` read exactly what ``source`` reads, copying only when needed.
+
+    When the source's current version is already stored as a version of ``target`` (a
+    load written with ``version_of=target``), promotion switches the target's view to it
+    without rewriting any data; otherwise the rows are copied as a new version.
+    """
+    version = current_version(spark, source)
+    if version is not None and version.startswith(f"{target}__v"):
+        _point(spark, target, version)
+        return version
+    return copy_table(spark, source, target)
+
+
+def discard_unpublished(spark: SparkSession, source: str, target: str) -> None:
+    """Drop the version behind ``source`` if it was stored for ``target`` and never promoted."""
+    version = current_version(spark, source)
+    if (version is not None and version.startswith(f"{target}__v")
+            and current_version(spark, target) != version):
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(version)}")
+
+
 def create_empty_table(spark: SparkSession, name: str, schema: StructType,
                        partition_by: Sequence[str] = ()) -> bool:
     """Create ``name`` as an empty table of ``schema`` if it is absent.

@@ -14,7 +14,7 @@ from gatehouse.plans import quality as q
 from gatehouse.session import new_run_folder, new_run_name
 from gatehouse.sources.declared import (RequiredColumnNullError, SchemaMismatchError,
                                         conform, load_declared)
-from gatehouse.sources.layers import Lakehouse
+from gatehouse.sources.layers import Lakehouse, table_versions
 from tests.oracle import assert_matches
 
 T = dt.datetime
@@ -207,6 +207,10 @@ def test_validate_and_promote_accepts_with_loose_bounds(spark, odd_dir):
     assert by_table["customers"].staged_rows == q.raw_sources(spark, odd_dir)["customers"].count()
     assert not lake.layer_exists(spark, "testing_run_ok")
     assert lake.layer_exists(spark, "staging")
+    # Promotion hands staging the loaded version itself; failed tables leave no version.
+    for table, outcome in by_table.items():
+        versions = table_versions(spark, lake.table("staging", table))
+        assert len(versions) == (1 if outcome.promoted else 0)
 
 
 def test_validate_and_promote_with_reference_suites(spark, odd_dir):
