@@ -105,9 +105,12 @@ def review_bad_score_model(orders: DataFrame, items: DataFrame, payments: DataFr
     Gradient-boosted trees learn from reviewed orders purchased before the cut-off; the
     only review information used is the label itself.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
+    # Per-order features are built once and checkpointed: training and scoring both read
+    # them instead of repeating the joins over orders, lines and payments.
     data = (review_features(orders, items, payments)
             .join(review_labels(reviews), "order_id")
-            .where(F.col("order_purchase_timestamp").isNotNull()))
+            .where(F.col("order_purchase_timestamp").isNotNull())).checkpoint()
     train = data.where(F.col("order_purchase_timestamp") < wall_clock(cutoff))
     score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
     model = Pipeline(stages=[
@@ -203,7 +206,9 @@ def delivery_days_model(orders: DataFrame, customers: DataFrame, items: DataFram
     Gradient-boosted trees minimise absolute error over orders purchased before the
     cut-off. States enter as indexed categories; unseen states share one index.
     """
-    data = delivery_features(orders, customers, items, sellers, products, geolocation)
+    ensure_checkpoint_dir(orders.sparkSession)
+    # Built once and checkpointed, as for the review model.
+    data = delivery_features(orders, customers, items, sellers, products, geolocation).checkpoint()
     train = data.where(F.col("order_purchase_timestamp") < wall_clock(cutoff))
     score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
     model = Pipeline(stages=[
