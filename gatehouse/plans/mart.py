@@ -70,7 +70,7 @@ def mart_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_mart(mart: DataFrame, lake: Lakehouse, layer: str = WAREHOUSE,
-                 table: str = MART_TABLE) -> str:
+                 table: str = MART_TABLE, properties: dict[str, str] | None = None) -> str:
     """Publish the mart partitioned by purchase year, replacing the whole table.
 
     ``order_year`` is a real column because Spark partitions by columns; rows with a NULL
@@ -80,7 +80,7 @@ def publish_mart(mart: DataFrame, lake: Lakehouse, layer: str = WAREHOUSE,
     lake.create_layer(spark, layer)
     name = lake.table(layer, table)
     publish(mart.withColumn("order_year", purchase_year("order_purchase_timestamp")), name,
-            partition_by=["order_year"])
+            partition_by=["order_year"], properties=properties)
     return name
 
 

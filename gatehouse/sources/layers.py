@@ -84,12 +84,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def current_version(spark: SparkSession, name: str) -> str | None:
     """Version table that the published view ``name`` reads, or None if unpublished."""
-    if not table_exists(spark, name):
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('{VERSION_PROPERTY}')").collect()
-    if not rows or rows[0]["value"].startswith("Table "):
-        return None
-    return rows[0]["value"]
+    return table_property(spark, name, VERSION_PROPERTY)
 
 
 def table_versions(spark: SparkSession, name: str) -> list[str]:
@@ -105,15 +100,28 @@ def _new_version_name(name: str) -> str:
     return f"{name}__v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
-def _point(spark: SparkSession, name: str, version: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} "
-              f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
+def _point(spark: SparkSession, name: str, version: str,
+           properties: dict[str, str] | None = None) -> None:
+    props = {VERSION_PROPERTY: version, **(properties or {})}
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ({listed}) "
               f"AS SELECT * FROM {_quote(version)}")
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property recorded on the published view ``name``, or None."""
+    if not table_exists(spark, name):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('{key}')").collect()
+    if not rows or "does not have property" in rows[0]["value"]:
+        return None
+    return rows[0]["value"]
+
+
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
             validate: Callable[[DataFrame], None] | None = None,
-            rebalance: bool = True, version_of: str | None = None) -> str:
+            rebalance: bool = True, version_of: str | None = None,
+            properties: dict[str, str] | None = None) -> str:
     """Replace the whole content of ``name`` with ``df``, failure-safe.
 
     The rows are written once, as a new version. ``validate`` then runs on the written
@@ -125,7 +133,8 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
 
     ``version_of`` stores the version as a version of another table (for example the
     staging table a validated load may be promoted to; see ``promote``) while ``name``
-    still reads it.
+    still reads it. ``properties`` are recorded on the view with the version, in the
+    same catalog operation.
     """
     spark = df.sparkSession
     version = _new_version_name(version_of or name)
@@ -142,7 +151,7 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     except BaseException:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(version)}")
         raise
-    _point(spark, name, version)
+    _point(spark, name, version, properties)
     return version
 
 

@@ -15,10 +15,13 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
                                StructType)
 
 from gatehouse.functions.columns import MONEY_SUM_TYPE
-from gatehouse.plans.mart import mart_from_totals, publish_mart
 from gatehouse.operators.checks import (SUITE_COLUMNS, DistinctValuesInSet, RowCountBetween,
                                         Suite, ValuesUnique)
-from gatehouse.streaming.changelog import batch_writer, compact, latest_state
+from gatehouse.operators.relational import union_all
+from gatehouse.plans.mart import MART_TABLE, mart_from_totals, publish_mart, read_mart
+from gatehouse.sources.layers import table_property
+from gatehouse.streaming.changelog import (batch_writer, compact, latest_state,
+                                          read_changelog)
 
 
 def _run(query_writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -175,19 +178,60 @@ def suite_from_key_value_counts(spark: SparkSession, changelog: str, table: str,
 
 # ---------------------------------------------------------------- order-value table
 
+ORDERS_MARK = "gatehouse.refresh.orders_mtime"
+CUSTOMERS_MARK = "gatehouse.refresh.customers_mtime"
+TOTALS_MARK = "gatehouse.refresh.totals_batch"
+
+
+def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Landed rows with the modification time (epoch ms) of the file holding each."""
+    return spark.read.schema(schema).parquet(path).withColumn(
+        "__mtime", F.unix_millis(F.col("_metadata.file_modification_time")))
+
+
 def refresh_mart(spark: SparkSession, orders_path: str, customers_path: str,
                  totals_changelog: str, orders_schema: StructType,
                  customers_schema: StructType, lake, layer: str = "warehouse") -> str:
     """Republish the order-value table from landed orders and customers and live totals.
 
     Orders and customers are landed by ``start_file_landing``; payment totals come from
-    the state of ``start_payment_totals``, so a late payment updates its order's total on
-    the next refresh. The table is replaced as a whole, failure-safe.
+    the state of ``start_payment_totals``, so a late payment updates its order's total.
+    After the first build, only orders touched since the previous refresh are rebuilt:
+    orders in newer landed files, orders of customers in newer landed files, and orders
+    whose totals changed in later batches. Every other row is carried over from the
+    previous version. Progress marks are stored on the published table with its version,
+    and re-reading a file at a mark's boundary only rebuilds the same orders again, so a
+    refresh is idempotent. The table is replaced as a whole, failure-safe.
     """
-    orders = spark.read.schema(orders_schema).parquet(orders_path)
-    customers = spark.read.schema(customers_schema).parquet(customers_path)
+    name = lake.table(layer, MART_TABLE)
+    orders = _landed(spark, orders_path, orders_schema)
+    customers = _landed(spark, customers_path, customers_schema)
+    totals_log = read_changelog(spark, totals_changelog, TOTALS_STATE)
+    marks = {ORDERS_MARK: orders.agg(F.max("__mtime")).first()[0],
+             CUSTOMERS_MARK: customers.agg(F.max("__mtime")).first()[0],
+             TOTALS_MARK: totals_log.agg(F.max("batch_id")).first()[0]}
+    previous = {key: table_property(spark, name, key) for key in marks}
     totals = current_payment_totals(spark, totals_changelog)
-    return publish_mart(mart_from_totals(orders, customers, totals), lake, layer)
+    order_rows, customer_rows = orders.drop("__mtime"), customers.drop("__mtime")
+    if any(value is None for value in previous.values()):
+        mart = mart_from_totals(order_rows, customer_rows, totals)
+    else:
+        new_customers = (customers.where(F.col("__mtime") >= int(previous[CUSTOMERS_MARK]))
+                         .select("customer_id").distinct())
+        touched = union_all([
+            orders.where(F.col("__mtime") >= int(previous[ORDERS_MARK])).select("order_id"),
+            orders.join(new_customers, "customer_id", "left_semi").select("order_id"),
+            totals_log.where(F.col("batch_id") > int(previous[TOTALS_MARK])).select("order_id"),
+        ]).distinct()
+        kept = read_mart(spark, name).join(touched, "order_id", "left_anti")
+        rebuilt = mart_from_totals(order_rows.join(touched, "order_id", "left_semi"),
+                                   customer_rows,
+                                   totals.join(touched, "order_id", "left_semi"))
+        mart = kept.unionByName(rebuilt)
+    recorded = {key: str(value) for key, value in marks.items() if value is not None}
+    if len(recorded) < len(marks):
+        recorded = {}
+    return publish_mart(mart, lake, layer, properties=recorded)
 
 
 def advance_order_value_mart(spark: SparkSession, orders: DataFrame, customers: DataFrame,

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from gatehouse.plans import mart
+from gatehouse.session import new_run_folder, new_run_name
+from gatehouse.sources.layers import Lakehouse, table_property
 from gatehouse.streaming import jobs
 
 PAYMENT_DDL = ("order_id string, payment_sequential bigint, payment_type string, "
@@ -54,3 +57,42 @@ def test_daily_orders_count_late_rows_once(spark):
     got = {r["purchase_date"]: r["orders"]
            for r in jobs.current_daily_orders(spark, changelog).collect()}
     assert got == {dt.date(2018, 1, 1): 2, dt.date(2018, 1, 2): 1}
+
+
+def test_streaming_mart_refresh_matches_a_batch_build(spark):
+    folder = tempfile.mkdtemp(prefix="gatehouse-smart-")
+    lake = Lakehouse(new_run_folder(spark, "smart"), namespace=new_run_name("smart") + "_")
+    o_ddl = ("order_id string, customer_id string, order_status string, "
+             "order_purchase_timestamp timestamp_ntz")
+    c_ddl = ("customer_id string, customer_unique_id string, customer_zip_code_prefix bigint, "
+             "customer_city string, customer_state string")
+    t = dt.datetime(2018, 3, 1, 12)
+    phases = [
+        {"orders": [("o1", "c1", "delivered", t), ("o2", "c2", "delivered", t),
+                    ("o3", "c1", "shipped", t)],
+         "customers": [("c1", "u1", 1, "x", "SP")],
+         "payments": [("o1", 1, "boleto", 1, 10.0)]},
+        # A late payment for o1, o2's customer arriving after it, a second version of c1,
+        # and a new order with its payment.
+        {"orders": [("o4", "c1", "delivered", t)],
+         "customers": [("c2", "u2", 2, "y", "RJ"), ("c1", "u1", 1, "x", "sp")],
+         "payments": [("o1", 2, "voucher", 1, 5.0), ("o2", 1, "boleto", 1, 7.0),
+                      ("o4", 1, "boleto", 1, 3.0)]},
+    ]
+    ddl = {"orders": o_ddl, "customers": c_ddl, "payments": PAYMENT_DDL}
+    name = None
+    for i, phase in enumerate(phases):
+        for label, rows in phase.items():
+            spark.createDataFrame(rows, ddl[label]).coalesce(1).write.parquet(
+                f"{folder}/{label}/incoming/{i}")
+        streams = {label: stream(spark, f"{folder}/{label}", ddl[label]) for label in ddl}
+        name = jobs.advance_order_value_mart(spark, streams["orders"], streams["customers"],
+                                             streams["payments"], f"{folder}/state", lake)
+        assert table_property(spark, name, jobs.TOTALS_MARK) is not None
+    everything = {label: spark.createDataFrame([r for p in phases for r in p[label]], ddl[label])
+                  for label in ddl}
+    expected = mart.build_order_value_mart(everything["orders"], everything["customers"],
+                                           everything["payments"])
+    got = mart.read_mart(spark, name)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() == 5
