@@ -440,12 +440,20 @@ LEFT JOIN sellers s ON l.seller_id = s.seller_id
 def order_items_fact(items: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, category_names: DataFrame,
                      sellers: DataFrame) -> DataFrame:
-    """Distinct lines of known orders with order, customer, category and seller attributes."""
+    """Distinct lines of known orders with order, customer, category and seller attributes.
+
+    Lines are joined to their orders first, so lines of unknown orders are dropped before
+    the outer joins that attach attributes.
+    """
     order_rows = orders.select("order_id", "customer_id", "order_status",
                                "order_purchase_timestamp").distinct()
     buyers = customers.distinct().select("customer_id", "customer_unique_id", "customer_state")
-    lines = categorised_lines(items, products, category_names)
-    return (lines.join(order_rows, "order_id")
+    names = category_names.select(
+        "product_category_name",
+        F.col("product_category_name_english").alias("category_english"))
+    return (items.distinct().join(order_rows, "order_id")
+            .join(products.select("product_id", "product_category_name"), "product_id", "left")
+            .join(F.broadcast(names), "product_category_name", "left")
             .join(buyers, "customer_id", "left")
             .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
             .select(*FACT_COLUMNS))
