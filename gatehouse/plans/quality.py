@@ -1,9 +1,10 @@
 """Checks, suites, loads under declared schemas, validation history and the quality gate.
 
 The validation job loads each table into a per-run scratch layer, runs its suite,
-appends the results to a history table, and copies the table to staging only if the
-suite passes. Tables are handled independently, and the scratch layer is dropped
-whatever the outcome.
+appends the results to a history table, and promotes the loaded rows to staging only if
+the suite passes (the load is stored as a staging version, so promotion switches the
+staging view instead of copying). Tables are handled independently, and the scratch
+layer is dropped whatever the outcome.
 """
 
 from __future__ import annotations
