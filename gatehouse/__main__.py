@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from gatehouse.plans import geo, graphs, mart, models, pipeline, quality
+from gatehouse.plans import end_to_end, geo, graphs, mart, models, quality
 from gatehouse.plans import marketplace as mk
 from gatehouse.schemas import MIN_PAYMENT_BOUNDS, ROW_COUNT_BOUNDS
 from gatehouse.session import RECOMMENDED_CONF
@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             print(f"{result.table_name}\t{result.row_count}")
     elif args.command == "validate":
         sources = {gate: spark.table(lake.raw_table(spark, raw))
-                   for raw, gate in pipeline.VALIDATED.items()}
+                   for raw, gate in end_to_end.VALIDATED.items()}
         outcomes = quality.validate_and_promote(spark, sources, lake, args.run_id, now,
                                                 rows, pays)
         for o in outcomes:
@@ -94,12 +94,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0 if all(o.promoted for o in outcomes) else 1
     elif args.command == "mart":
         staged = {t: spark.table(lake.table(quality.STAGING, t))
-                  for t in pipeline.VALIDATED.values()}
+                  for t in end_to_end.VALIDATED.values()}
         name = mart.publish_mart(mart.build_order_value_mart(
             staged["orders"], staged["customers"], staged["payments"]), lake)
         print(f"{name}\t{spark.table(name).count()}")
     elif args.command == "run":
-        report = pipeline.raw_to_mart(spark, _exports(args.exports), lake, args.run_id, now,
+        report = end_to_end.raw_to_mart(spark, _exports(args.exports), lake, args.run_id, now,
                                       rows, pays)
         for r in report.collect():
             print("\t".join(str(v) for v in r))
