@@ -180,11 +180,14 @@ def _history_lake(spark: SparkSession) -> Lakehouse:
 
 def validation_history(spark: SparkSession, tables: Mapping[str, DataFrame],
                        suites: Mapping[str, Suite], runs, history: str) -> DataFrame:
-    """Run every suite once per (run_id, run_time) and append each run's results."""
+    """Run every suite once per (run_id, run_time) and append each run's results.
+
+    A run's rows from all suites are appended together, in one write per run.
+    """
     for run_id, run_time in runs:
-        for table, df in tables.items():
-            record_results(spark, suite_results(df, table, suites[table]), run_id, run_time,
-                           history)
+        rows = [row for table, df in tables.items()
+                for row in suite_results(df, table, suites[table])]
+        record_results(spark, rows, run_id, run_time, history)
     return spark.table(history)
 
 
