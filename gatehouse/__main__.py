@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; returns the process exit code (1 when a validation fails)."""
     args = _parser().parse_args(argv)
     if spark is None:
         builder = SparkSession.builder.appName(f"gatehouse-{args.command}")

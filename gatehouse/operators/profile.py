@@ -134,6 +134,7 @@ def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``duplicate_rows`` for every table, in one job."""
     return union_all([duplicate_rows(df, name) for name, df in tables.items()])
 
 

@@ -283,6 +283,8 @@ def run_required_column_nulls(spark: SparkSession, source_dir: str) -> DataFrame
 
 @dataclass(frozen=True)
 class GateOutcome:
+    """What happened to one table in a validation run; ``error`` explains a failure."""
+
     table_name: str
     loaded: bool
     success: bool
@@ -381,11 +383,13 @@ def validate_and_promote(spark: SparkSession, sources: Mapping[str, DataFrame],
 
 
 def raw_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The three validated tables read from a folder of raw Parquet tables."""
     shop = Marketplace(spark, source_dir)
     return {"orders": shop.orders, "customers": shop.customers, "payments": shop.payments}
 
 
 def verdicts_frame(spark: SparkSession, outcomes: list[GateOutcome]) -> DataFrame:
+    """One row per table: loaded, success, promoted and staged rows."""
     return spark.createDataFrame(
         [(o.table_name, o.loaded, o.success, o.promoted, o.staged_rows) for o in outcomes],
         VERDICT_SCHEMA)

@@ -45,6 +45,7 @@ MIN_PAYMENT_BOUNDS = (0, 0)
 
 
 def orders_suite(row_bounds=ROW_COUNT_BOUNDS, statuses=ORDER_STATUSES) -> Suite:
+    """Row count within bounds, unique order ids, statuses in the allowed set."""
     return Suite("orders_expectations", (
         RowCountBetween(*row_bounds),
         ValuesUnique("order_id"),
@@ -53,10 +54,12 @@ def orders_suite(row_bounds=ROW_COUNT_BOUNDS, statuses=ORDER_STATUSES) -> Suite:
 
 
 def customers_suite(row_bounds=ROW_COUNT_BOUNDS) -> Suite:
+    """Row count within bounds."""
     return Suite("customers_expectations", (RowCountBetween(*row_bounds),))
 
 
 def payments_suite(min_bounds=MIN_PAYMENT_BOUNDS, types=PAYMENT_TYPES) -> Suite:
+    """Smallest payment value within bounds, payment types in the allowed set."""
     return Suite("payments_expectations", (
         MinBetween("payment_value", *min_bounds),
         DistinctValuesInSet("payment_type", tuple(types)),

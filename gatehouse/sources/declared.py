@@ -39,6 +39,8 @@ def _data_type(name: str) -> DataType:
 
 @dataclass(frozen=True)
 class DeclaredColumn:
+    """A declared column: name, Spark type name and whether it is required."""
+
     name: str
     type: str
     required: bool = False

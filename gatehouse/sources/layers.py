@@ -79,6 +79,7 @@ class Lakehouse:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows ``name`` (a published view or a version table)."""
     return spark.catalog.tableExists(name)
 
 

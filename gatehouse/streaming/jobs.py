@@ -94,6 +94,7 @@ def start_daily_orders(orders: DataFrame, changelog: str, checkpoint: str,
 
 
 def current_daily_orders(spark: SparkSession, changelog: str) -> DataFrame:
+    """Distinct orders per purchase day as of the last processed batch."""
     return latest_state(spark, changelog, DAILY_STATE, ["purchase_date"])
 
 
