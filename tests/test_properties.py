@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.checks import (DistinctValuesInSet, MinBetween, RowCountBetween,
                                         ValuesUnique, check_rows, run_suite)
+from gatehouse.operators.profile import dangling_keys, duplicate_rows, key_conflicts
 from gatehouse.plans import mart
 from gatehouse.schemas import orders_suite
 from gatehouse.sources.tables import Marketplace
@@ -136,3 +137,29 @@ def test_mart_matches_reference_sql_on_random_rows(spark, orders, customers, pay
                                                               else str(v)) for v in r)
                        for r in rows), key=str)
     assert norm(map(tuple, got)) == norm(want)
+
+
+child_rows = st.lists(st.tuples(st.sampled_from([None, "k1", "k2", "k3", "K1"]),
+                                st.sampled_from(["x", "y", None])), max_size=10)
+parent_keys = st.lists(st.sampled_from([None, "k1", "k2", "k4"]), max_size=5)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(children=child_rows, parents=parent_keys)
+def test_profiles_agree_with_brute_force(spark, children, parents):
+    child = spark.createDataFrame(children, "k string, v string")
+    parent = spark.createDataFrame([(p,) for p in parents], "k string")
+    got = dangling_keys(child, "k", parent, "k", "c.k->p.k").first()
+    known = {p for p in parents if p is not None}
+    assert got["child_rows"] == len(children)
+    assert got["null_rows"] == sum(1 for k, _ in children if k is None)
+    assert got["orphan_rows"] == sum(1 for k, _ in children if k is not None and k not in known)
+    dup = duplicate_rows(child, "c").first()
+    assert (dup["row_count"], dup["distinct_rows"]) == (len(children), len(set(children)))
+    conflicts = {r["k"]: (r["row_count"], r["versions"]) for r in key_conflicts(child, "k").collect()}
+    expected = {}
+    for key in {k for k, _ in children}:
+        rows = [r for r in children if r[0] == key]
+        if len(set(rows)) >= 2:
+            expected[key] = (len(rows), len(set(rows)))
+    assert conflicts == expected
