@@ -1,8 +1,8 @@
 """Command line: ``python -m gatehouse <command>`` or ``spark-submit gatehouse/__main__.py``.
 
 Commands:
-  ingest    land every ``<table>.csv`` of a folder into the raw layer
-  validate  load, check and promote orders, customers and payments from the raw layer
+  ingest    land every ``<table>.csv`` of a folder into the raw zone
+  validate  load, check and promote orders, customers and payments from the raw zone
   mart      rebuild the order-value table from the staging layer
   run       ingest, validate and rebuild the mart only if all three tables passed
   report    run one report over a folder of raw Parquet tables and write it as Parquet
@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
-import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -39,8 +38,8 @@ def _reports() -> dict:
 
 
 def _exports(folder: str) -> dict[str, str]:
-    found = {t: os.path.join(folder, f"{t}.csv") for t in MARKETPLACE_TABLES}
-    return {t: p for t, p in found.items() if os.path.exists(p)}
+    """Where the nine exports lie; one that is missing fails when it is read."""
+    return {t: f"{folder.rstrip('/')}/{t}.csv" for t in MARKETPLACE_TABLES}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,10 +81,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     rows = (args.min_rows, args.max_rows) if hasattr(args, "min_rows") else None
     pays = (args.min_payment, args.max_payment) if hasattr(args, "min_payment") else None
     if args.command == "ingest":
-        for result in ingest(spark, _exports(args.exports), lambda t: lake.raw_table(spark, t)):
+        for result in ingest(spark, _exports(args.exports), lake.raw_path):
             print(f"{result.table_name}\t{result.row_count}")
     elif args.command == "validate":
-        sources = {gate: spark.table(lake.raw_table(spark, raw))
+        sources = {gate: spark.read.parquet(lake.raw_path(raw))
                    for raw, gate in end_to_end.VALIDATED.items()}
         outcomes = quality.validate_and_promote(spark, sources, lake, args.run_id, now,
                                                 rows, pays)
@@ -101,9 +100,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"{name}\t{spark.table(name).count()}")
     elif args.command == "run":
         report = end_to_end.raw_to_mart(spark, _exports(args.exports), lake, args.run_id, now,
-                                      rows, pays)
-        for r in report.collect():
+                                      rows, pays).collect()
+        for r in report:
             print("\t".join(str(v) for v in r))
+        return 1 if any(r["promoted"] is False for r in report) else 0
     return 0
 
 

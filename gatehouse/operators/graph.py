@@ -55,7 +55,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
                           | ((F.col("out") >= 1) & (F.col("target") == 1))).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``. Returns
@@ -63,12 +63,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _oriented(edges).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (nodes.distinct().join(labels, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -14,6 +14,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, FloatType, LongType, Str
                                StructField, StructType)
 
 from gatehouse.operators.relational import union_all
+from gatehouse.operators.sketches import distinct_estimate
 
 
 def _canonical(df: DataFrame, name: str):
@@ -80,44 +81,27 @@ APPROX_PROFILE_SCHEMA = StructType([
 
 
 def approx_distinct_profile(spark: SparkSession, tables: Mapping[str, DataFrame],
-                            lg_config_k: int = 14, exact_below: int = 128,
                             unique_ratio: float = 0.99) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one sketch pass.
 
-    Every cell of every table becomes a (table, column, 64-bit value hash) record, and
-    one HyperLogLog sketch (``hll_sketch_agg``, 2^``lg_config_k`` buckets, about 0.8 %
-    standard error at 14) is kept per column: at most a few kilobytes per column and
-    task whatever the data size, and only sketches are shuffled. At small counts the
-    sketch keeps exact hash coupons; columns estimated below ``exact_below`` are still
-    recounted exactly in one narrow second pass over those columns only.
-    ``likely_unique`` flags columns whose estimate reaches ``unique_ratio`` of their
-    non-NULL rows.
+    Every cell of every table becomes a (table, column, 64-bit value hash) record, and one
+    sketch is kept per column: a bounded size per column and task whatever the data size, and
+    only sketches are shuffled. ``likely_unique`` flags columns whose estimate reaches
+    ``unique_ratio`` of their non-NULL rows.
     """
     def hashed(df, name):
         return F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name)))
 
-    sketches = (_cells(tables, hashed).groupBy("table_name", "column_name")
-                .agg(F.count(F.lit(1)).alias("rows"), F.count("v").alias("nonnull"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_config_k)).alias("estimate"))
-                .collect())
-    found = {(r["table_name"], r["column_name"]): r for r in sketches}
-    estimates = {key: r["estimate"] for key, r in found.items()}
-    small = {t: [c for c in df.columns if estimates.get((t, c), 0) < exact_below]
-             for t, df in tables.items()}
-    small_tables = {t: tables[t].select(*cols) for t, cols in small.items() if cols}
-    if small_tables:
-        exact = (_cells(small_tables, _canonical).where(F.col("v").isNotNull()).distinct()
-                 .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("d"))
-                 .collect())
-        for key in ((t, c) for t, cols in small.items() for c in cols):
-            estimates[key] = 0
-        estimates.update({(r["table_name"], r["column_name"]): r["d"] for r in exact})
+    found = {(r["table_name"], r["column_name"]): r for r in
+             _cells(tables, hashed).groupBy("table_name", "column_name")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count("v").alias("nonnull"),
+                  distinct_estimate("v").alias("estimate")).collect()}
     out = []
     for table, df in tables.items():
-        rows = next((r["rows"] for (t, _), r in found.items() if t == table), 0)
         for c in df.columns:
-            nonnull = found[(table, c)]["nonnull"] if (table, c) in found else 0
-            estimate = int(estimates.get((table, c), 0))
+            row = found.get((table, c))
+            rows, nonnull, estimate = (row["rows"], row["nonnull"], row["estimate"]) if row \
+                else (0, 0, 0)
             out.append((table, c, rows, estimate,
                         bool(nonnull > 0 and estimate >= unique_ratio * nonnull)))
     return spark.createDataFrame(out, APPROX_PROFILE_SCHEMA)

@@ -31,6 +31,16 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame,
     return orders.join(right, "customer_id", "inner")
 
 
+def distinct_lines(items: DataFrame, *columns: str) -> DataFrame:
+    """Order lines without repeated rows, with their keys and some ``columns``.
+
+    Rows equal in order and line number are copies. Spreading the lines by order first lets
+    the removal of copies and a later join or grouping by order share one shuffle.
+    """
+    return (items.select("order_id", "order_item_id", *columns).repartition("order_id")
+            .distinct())
+
+
 def order_payment_totals(payments: DataFrame, money_type: str | None = MONEY_SUM_TYPE) -> DataFrame:
     """One row per ``order_id`` of the payments: exact value total and row count."""
     return (payments.groupBy("order_id")

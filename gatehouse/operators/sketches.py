@@ -1,38 +1,17 @@
-"""Approximate aggregates with stated error, refined to exact values where that is cheap."""
+"""Approximate aggregates with stated error."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatehouse.operators.relational import null_safe_join
-from gatehouse.session import ensure_checkpoint_dir
-
 
-def distinct_estimate(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                      out_col: str = "approx_distinct", lg_config_k: int = 14,
-                      exact_below: int = 128, extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Per-group count of distinct non-NULL values, from a HyperLogLog sketch.
+def distinct_estimate(value: Column | str, lg_nominal_entries: int = 14) -> Column:
+    """Aggregate estimating the number of distinct non-NULL values, from a theta sketch.
 
-    ``hll_sketch_agg`` keeps one sketch per group (2^``lg_config_k`` buckets at most,
-    about 0.8 % standard error at 14), merged across tasks without shuffling values.
-    Groups whose estimate is below ``exact_below`` are recounted exactly; that second
-    pass touches only those small groups. Group keys may be NULL and then form their own
-    group. ``extra_aggs`` are computed in the same pass as the sketch and kept.
+    The sketch keeps up to 2^``lg_nominal_entries`` value hashes and is exact up to that many
+    values; beyond, its standard error is about 0.8 % at 14. Sketches merge across tasks, so
+    one pass over the input is enough.
     """
-    group_cols = list(group_cols)
-    ensure_checkpoint_dir(df.sparkSession)
-    # One row per group: checkpointed so the recount below does not redo this pass.
-    sketch = df.groupBy(*group_cols).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), lg_config_k))
-        .alias("__estimate"), *extra_aggs).checkpoint()
-    extra_names = [c for c in sketch.columns if c not in group_cols and c != "__estimate"]
-    small = sketch.where(F.col("__estimate") < exact_below).select(*group_cols)
-    exact = (null_safe_join(df.select(*group_cols, value_col), small, group_cols, "left_semi")
-             .groupBy(*group_cols)
-             .agg(F.count_distinct(value_col).alias("__exact")))
-    combined = null_safe_join(sketch, exact, group_cols, "left")
-    return (combined.select(*group_cols, *extra_names,
-                            F.coalesce("__exact", "__estimate").cast("bigint").alias(out_col)))
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nominal_entries)),
+                      F.lit(0)).cast("bigint")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import exact_sum, year_month
-from gatehouse.operators.relational import (delivered_orders, order_payment_totals,
-                                            orders_with_customers, orders_with_payment_totals,
-                                            ranked_top, with_purchase_period)
+from gatehouse.operators.relational import (delivered_orders, distinct_lines,
+                                            order_payment_totals, orders_with_customers,
+                                            orders_with_payment_totals, ranked_top, with_purchase_period)
 from gatehouse.session import new_run_folder, new_run_name
 from gatehouse.sources.layers import Lakehouse, publish
 from gatehouse.sources.tables import Marketplace
@@ -101,8 +101,12 @@ def run_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fractional_days(start: str, end: str) -> F.Column:
-    """``end - start`` in days, with fractions, for wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(86_400_000_000.0)
+    """``end - start`` in days, with fractions, for wall-clock timestamps.
+
+    The difference of two such timestamps does not depend on the session's time zone.
+    """
+    seconds = (F.col(end) - F.col(start)).cast("interval second").cast("decimal(18,6)")
+    return seconds.cast("double") / F.lit(86_400.0)
 
 
 DELIVERY_PERFORMANCE_BY_STATE_SQL = """
@@ -174,17 +178,20 @@ def sample_orders_by_status(orders: DataFrame, fractions: dict[str, float] | Non
                             default_fraction: float = 1.0, seed: int = 42) -> DataFrame:
     """Bernoulli sample with a keep probability per status; unlisted statuses use the default.
 
-    Each row is kept independently, so exact repeats are sampled independently too. The
-    draw is a seeded per-row random number, so the same input files and seed give the
-    same sample.
+    Each row is kept independently; exact repeats are numbered and drawn one by one. The draw
+    is a hash of the seed, the row and that number, so the same rows and seed give the same
+    sample however the table is stored or read.
     """
     fractions = SAMPLE_FRACTIONS if fractions is None else fractions
     probability = F.lit(default_fraction)
     for status, fraction in fractions.items():
         probability = F.when(F.col("order_status") == F.lit(status),
                              F.lit(fraction)).otherwise(probability)
-    return (orders.withColumn("__p", probability)
-            .where(F.rand(seed) < F.col("__p")).drop("__p"))
+    copies = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).cast("int").alias("__n"))
+    numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("__copy"), *[F.col(c) for c in orders.columns]),
+                  F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return numbered.where(draw < probability).select(*orders.columns)
 
 
 def run_sample_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,7 +262,7 @@ FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2
 
 def seller_revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct lines, orders, item revenue and freight per seller and purchase month."""
-    lines = items.distinct()
+    lines = distinct_lines(items, "seller_id", "price", "freight_value")
     months = orders.select("order_id", year_month("order_purchase_timestamp")
                            .alias("order_year_month")).distinct()
     return (lines.join(months, "order_id")
@@ -275,15 +282,14 @@ def categorised_lines(items: DataFrame, products: DataFrame,
                       category_names: DataFrame) -> DataFrame:
     """Distinct lines with their product's category and its English name (NULL if none).
 
-    Product ids are unique, so the join adds no rows. The category list is a fixed-size
-    dimension (tens of rows), the one table broadcast by hint.
+    Product ids and category names are unique, so the joins add no rows.
     """
     names = category_names.select(
         "product_category_name",
         F.col("product_category_name_english").alias("category_english"))
-    return (items.distinct()
+    return (distinct_lines(items, "product_id", "price")
             .join(products.select("product_id", "product_category_name"), "product_id", "left")
-            .join(F.broadcast(names), "product_category_name", "left"))
+            .join(names, "product_category_name", "left"))
 
 
 CATEGORY_REVENUE_SQL = """
@@ -371,7 +377,7 @@ FROM s JOIN r ON s.order_id = r.order_id GROUP BY 1
 
 def review_score_by_seller(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviewed orders, reviews, mean score and share of 1-2 scores per seller."""
-    pairs = items.select("seller_id", "order_id").distinct()
+    pairs = items.select("seller_id", "order_id").repartition("order_id").distinct()
     scored = reviews.select("order_id", "review_id", "review_score").distinct()
     low = F.when(F.col("review_score").isin(1, 2), 1.0).otherwise(0.0)
     return (pairs.join(scored, "order_id")
@@ -401,7 +407,7 @@ FROM p FULL OUTER JOIN b ON p.order_id = b.order_id
 def payment_item_reconciliation(payments: DataFrame, items: DataFrame) -> DataFrame:
     """Per order: what was paid, what its distinct lines billed, and the difference."""
     paid = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
-    billed = (items.distinct().groupBy("order_id")
+    billed = (distinct_lines(items, "price", "freight_value").groupBy("order_id")
               .agg(exact_sum(F.coalesce("price", F.lit(0.0)) + F.col("freight_value"))
                    .alias("billed")))
     return (paid.join(billed, "order_id", "full")
@@ -451,9 +457,10 @@ def order_items_fact(items: DataFrame, orders: DataFrame, customers: DataFrame,
     names = category_names.select(
         "product_category_name",
         F.col("product_category_name_english").alias("category_english"))
-    return (items.distinct().join(order_rows, "order_id")
+    lines = distinct_lines(items, "product_id", "seller_id", "price", "freight_value")
+    return (lines.join(order_rows, "order_id")
             .join(products.select("product_id", "product_category_name"), "product_id", "left")
-            .join(F.broadcast(names), "product_category_name", "left")
+            .join(names, "product_category_name", "left")
             .join(buyers, "customer_id", "left")
             .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
             .select(*FACT_COLUMNS))
@@ -495,8 +502,7 @@ def seller_late_shipments(items: DataFrame, orders: DataFrame) -> DataFrame:
     Lines are distinct (order, line number, seller, limit) records of known orders; the
     share is over lines with both dates, NULL when there are none.
     """
-    lines = items.select("order_id", "order_item_id", "seller_id",
-                         "shipping_limit_date").distinct()
+    lines = distinct_lines(items, "seller_id", "shipping_limit_date")
     handoff = orders.select("order_id", "order_delivered_carrier_date").distinct()
     both = (F.col("order_delivered_carrier_date").isNotNull()
             & F.col("shipping_limit_date").isNotNull())

@@ -261,14 +261,11 @@ def run_top_customers_by_state(spark: SparkSession, source_dir: str) -> DataFram
     return top_customers_by_state(mart_from_tables(spark, source_dir))
 
 
-def approx_distinct_buyers_by_month(mart: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_buyers_by_month(mart: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct buyers per purchase month, from one sketch pass."""
-    estimated = distinct_estimate(mart, ["order_year_month"], "customer_unique_id",
-                                  "approx_buyers", lg_config_k=lg_config_k,
-                                  extra_aggs=[F.count(F.lit(1)).alias("mart_rows")])
-    return estimated.select("order_year_month", "mart_rows",
-                            F.coalesce("approx_buyers", F.lit(0)).cast("bigint")
-                            .alias("approx_buyers"))
+    return mart.groupBy("order_year_month").agg(
+        F.count(F.lit(1)).alias("mart_rows"),
+        distinct_estimate("customer_unique_id").alias("approx_buyers"))
 
 
 def run_approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

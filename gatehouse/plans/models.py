@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import haversine_km, wall_clock
-from gatehouse.operators.relational import null_safe_join
+from gatehouse.operators.relational import distinct_lines, null_safe_join
 from gatehouse.plans.geo import zip_centroids
 from gatehouse.plans.marketplace import fractional_days
 from gatehouse.session import ensure_checkpoint_dir
@@ -34,7 +34,7 @@ def _order_rows(orders: DataFrame) -> DataFrame:
 
 
 def _line_facts(items: DataFrame) -> DataFrame:
-    lines = items.distinct()
+    lines = distinct_lines(items, "seller_id", "product_id", "price", "freight_value")
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("seller_id").alias("n_sellers"),
@@ -51,6 +51,11 @@ def _payment_facts(payments: DataFrame) -> DataFrame:
         F.count_if(F.col("payment_type") == "voucher").cast("double").alias("vouchers"))
 
 
+def state_code(column: str) -> F.Column:
+    """A state's two letters, whatever their case and padding."""
+    return F.upper(F.trim(column))
+
+
 def _days(start: str, end: str) -> F.Column:
     return fractional_days(start, end)
 
@@ -115,7 +120,7 @@ def review_bad_score_model(orders: DataFrame, items: DataFrame, payments: DataFr
     score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=REVIEW_FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
                       stepSize=0.1, seed=seed),
     ]).fit(train)
     scored = model.transform(score)
@@ -155,12 +160,13 @@ def delivery_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
     """
     target = delivery_target_orders(orders)
     buyer = customers.groupBy("customer_id").agg(
-        F.min("customer_state").alias("customer_state"),
+        F.min(state_code("customer_state")).alias("customer_state"),
         F.min("customer_zip_code_prefix").alias("customer_zip"))
-    lines = items.distinct().join(
+    lines = distinct_lines(items, "seller_id", "product_id", "price", "freight_value").join(
         products.select("product_id", "product_weight_g", "product_length_cm",
                         "product_height_cm", "product_width_cm"), "product_id", "left")
-    lines = lines.join(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"),
+    lines = lines.join(sellers.select("seller_id", state_code("seller_state").alias("seller_state"),
+                                      "seller_zip_code_prefix"),
                        "seller_id", "left")
     basket = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("n_lines"),
@@ -211,14 +217,15 @@ def delivery_days_model(orders: DataFrame, customers: DataFrame, items: DataFram
     data = delivery_features(orders, customers, items, sellers, products, geolocation).checkpoint()
     train = data.where(F.col("order_purchase_timestamp") < wall_clock(cutoff))
     score = data.where(F.col("order_purchase_timestamp") >= wall_clock(cutoff))
+    states = StringIndexer(inputCols=["customer_state", "seller_state"], handleInvalid="keep",
+                           outputCols=["state_index", "seller_state_index"]).fit(train)
+    # Trees need a bin for each category, and one more for unseen ones.
+    bins = max(64, *(len(labels) + 1 for labels in states.labelsArray))
     model = Pipeline(stages=[
-        StringIndexer(inputCol="customer_state", outputCol="state_index",
-                      handleInvalid="keep"),
-        StringIndexer(inputCol="seller_state", outputCol="seller_state_index",
-                      handleInvalid="keep"),
+        states,
         VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features"),
         GBTRegressor(labelCol="days", featuresCol="features", lossType="absolute",
-                     maxIter=20, maxDepth=5, stepSize=0.1, maxBins=64, seed=seed),
+                     maxIter=60, maxDepth=5, stepSize=0.1, maxBins=bins, seed=seed),
     ]).fit(train)
     return model.transform(score).select(
         "order_id", F.col("prediction").cast("double").alias("predicted_days"))
@@ -242,7 +249,7 @@ def weekly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     every later step reads them instead of scanning the orders again.
     """
     ensure_checkpoint_dir(orders.sparkSession)
-    buyer = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    buyer = customers.groupBy("customer_id").agg(F.min(state_code("customer_state")).alias("customer_state"))
     placed = (orders.where(F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id",
                       F.to_date(F.date_trunc("week", "order_purchase_timestamp")).alias("week"))
@@ -261,14 +268,14 @@ def weekly_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def weekly_order_forecast(orders: DataFrame, customers: DataFrame, horizon: int = 4,
-                          history: int = 8, alpha: float = 0.3,
+                          alpha: float = 0.3, trend_alpha: float = 0.1,
                           as_of: dt.datetime | None = None) -> DataFrame:
     """Orders per state for each of the ``horizon`` weeks after the last purchase week.
 
     The last week of the data is usually partial and is left out of the history. Each
-    state's level is an exponentially weighted mean of its last ``history`` complete
-    weeks (weight ``alpha`` on the newest), and its trend the mean weekly change over
-    them; the forecast is level plus trend times the horizon, never below zero. With
+    state's level is an exponentially weighted mean of all its complete weeks (weight
+    ``alpha`` on the newest), and its trend such a mean of the weekly changes, which looks
+    further back; the forecast is level plus trend times the horizon, never below zero. With
     ``as_of``, only orders purchased before it are used, for back-testing.
     """
     if as_of is not None:
@@ -277,18 +284,16 @@ def weekly_order_forecast(orders: DataFrame, customers: DataFrame, horizon: int
         "last_week", F.max("week").over(Window.partitionBy(F.lit(1))))
     complete = weekly.where(F.col("week") < F.col("last_week"))
     newest_first = Window.partitionBy("customer_state").orderBy(F.col("week").desc())
-    recent = (complete.withColumn("age", F.row_number().over(newest_first) - 1)
-              .where(F.col("age") < history))
+    aged = (complete.withColumn("age", F.row_number().over(newest_first) - 1)
+            .withColumn("change", F.col("orders") - F.lead("orders").over(newest_first)))
     weight = F.pow(F.lit(1.0 - alpha), F.col("age"))
-    fit = recent.groupBy("customer_state", "last_week").agg(
+    slow = F.when(F.col("change").isNotNull(), F.pow(F.lit(1.0 - trend_alpha), F.col("age")))
+    fit = aged.groupBy("customer_state", "last_week").agg(
         (F.sum(weight * F.col("orders")) / F.sum(weight)).alias("level"),
-        F.count(F.lit(1)).alias("history_weeks"),
-        F.max_by("orders", "age").alias("oldest"), F.min_by("orders", "age").alias("newest"),
-        F.max("age").alias("span"))
-    trend = F.when(F.col("span") > 0,
-                   (F.col("newest") - F.col("oldest")) / F.col("span")).otherwise(0.0)
+        F.coalesce(F.sum(slow * F.col("change")) / F.sum(slow), F.lit(0.0)).alias("trend"),
+        F.count(F.lit(1)).alias("history_weeks"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    return (fit.withColumn("trend", trend).select("*", steps)
+    return (fit.select("*", steps)
             .select("customer_state",
                     F.date_add("last_week", F.col("horizon") * 7).alias("week_start"),
                     F.col("horizon").cast("int").alias("horizon"),

@@ -314,23 +314,27 @@ def gate_table(spark: SparkSession, table: str, testing: str, suite: Suite, stag
     copying it), so staging receives exactly the rows that were validated. A check that
     errors counts as failed and is reported; staging is then left untouched.
     """
-    error = None
-    try:
-        rows = suite_results(spark.table(testing), table, suite)
-        success = all(r["success"] for r in rows)
-        if history is not None:
-            record_results(spark, rows, run_id, run_time, history)
-    except Exception as exc:  # a crashed check is a failed check, reported below
-        success, error = False, f"{type(exc).__name__}: {exc}"
-        LOG.error("suite %s on %s could not be evaluated: %s", suite.name, table, error)
-    if success:
-        promote(spark, testing, staging)
-    else:
+    errors = []
+
+    def attempt(step: str, action):
+        """Run one step; a failure is reported and leaves the other steps alone."""
+        try:
+            return action()
+        except Exception as exc:  # reported in the outcome
+            errors.append(f"{step}: {type(exc).__name__}: {exc}")
+            LOG.error("%s of suite %s on %s failed: %s", step, suite.name, table, exc)
+            return None
+
+    rows = attempt("evaluation", lambda: suite_results(spark.table(testing), table, suite))
+    success = rows is not None and all(r["success"] for r in rows)
+    if rows is not None and history is not None:
+        attempt("history", lambda: record_results(spark, rows, run_id, run_time, history))
+    promoted = success and attempt("promotion", lambda: promote(spark, testing, staging)) is not None
+    if not promoted:
         discard_unpublished(spark, testing, staging)
-        if error is None:
-            LOG.warning("suite %s failed on %s; staging left unchanged", suite.name, table)
+        LOG.warning("%s was not promoted; staging left unchanged", table)
     staged = spark.table(staging).count() if table_exists(spark, staging) else 0
-    return GateOutcome(table, True, success, success, staged, error)
+    return GateOutcome(table, True, success, promoted, staged, "; ".join(errors) or None)
 
 
 def _suites_for(row_bounds, min_bounds) -> dict[str, Suite]:

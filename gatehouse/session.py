@@ -52,14 +52,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder that jobs may write scratch and published data under.
 
     It is the cluster's ``spark.checkpoint.dir`` when set, else the context's checkpoint
-    folder, else the catalog's warehouse folder. All of these are visible to every
-    executor, unlike a machine-local temporary folder.
+    folder. Only a local session may go without and uses the catalog's warehouse folder; a
+    cluster's executors might not see that one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DataType, FractionalType, IntegralType, StructField, StructType,
-                               _parse_datatype_string)
+from pyspark.sql.types import (DataType, IntegralType, NumericType, StringType, StructField,
+                               StructType, TimestampNTZType, _parse_datatype_string)
 
 from gatehouse.sources.layers import create_empty_table, publish
 
@@ -70,12 +70,18 @@ class DeclaredSchema:
 def _exact_cast(col: Column, source: DataType, target: DataType, name: str) -> Column:
     if source == target:
         return col
-    if isinstance(target, IntegralType) and isinstance(source, FractionalType):
-        inexact = col.isNotNull() & (col != F.floor(col))
-        return F.when(inexact, F.raise_error(
-            F.concat(F.lit(f"value of {name} is not a whole number: "), col.cast("string")))
-        ).otherwise(col).cast(target)
-    return col.cast(target)
+    converted = col.try_cast(target)
+    inexact = converted.isNull()
+    if isinstance(source, NumericType) and isinstance(target, NumericType):
+        inexact |= ~converted.try_cast(source).eqNullSafe(col)
+        # The largest bigints round up to a double that converts back to the largest one.
+        if isinstance(source, IntegralType):
+            inexact |= ~converted.cast("decimal(38,0)").eqNullSafe(col.cast("decimal(38,0)"))
+    elif isinstance(source, StringType) and isinstance(target, TimestampNTZType):
+        inexact |= col.rlike(r"([+-]\d{1,2}(:?\d{2})?|[A-Za-z]+)\s*$") & col.rlike(":")
+    return F.when(col.isNotNull() & inexact, F.raise_error(F.concat(
+        F.lit(f"value of {name} does not convert exactly: "), col.cast("string"))).cast(target)
+    ).otherwise(converted)
 
 
 def conform(df: DataFrame, declared: DeclaredSchema) -> DataFrame:

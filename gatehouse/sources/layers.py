@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "gatehouse.version"
-RAW = "raw"
 
 
 class TableNotEmptyError(RuntimeError):
@@ -36,6 +35,27 @@ def _quote(identifier: str) -> str:
     return ".".join(f"`{part}`" for part in identifier.split("."))
 
 
+def beside(folder: str, purpose: str) -> str:
+    """A fresh hidden folder next to ``folder``."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    return f"{parent}/.{name}-{purpose}-{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
+def replace_folder(spark: SparkSession, fresh: str, target: str) -> None:
+    """Move the complete folder ``fresh`` to ``target``, setting an earlier one aside."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    new, place = hadoop.Path(fresh), hadoop.Path(target)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    aside = hadoop.Path(beside(target, "superseded"))
+    earlier = files.exists(place)
+    if earlier and not files.rename(place, aside):
+        raise OSError(f"cannot set {target} aside")
+    if not files.rename(new, place):
+        if earlier:
+            files.rename(aside, place)
+        raise OSError(f"cannot move {fresh} to {target}")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Where each layer lives.
@@ -49,14 +69,9 @@ class Lakehouse:
     namespace: str = ""
 
     def raw_path(self, table: str) -> str:
-        """Folder of a raw dataset appended by a stream: ``<root>/raw/<table>.parquet``."""
+        """Folder of a raw table: ``<root>/raw/<table>.parquet``."""
         return f"{self.root.rstrip('/')}/raw/{table}.parquet"
 
-    def raw_table(self, spark: SparkSession, table: str) -> str:
-        """Catalog name of a landed raw table, creating the raw layer if needed."""
-        self.create_layer(spark, RAW)
-        return self.table(RAW, table)
-
     def schema(self, layer: str) -> str:
         return f"{self.namespace}{layer}"
 

@@ -111,3 +111,42 @@ def test_distinct_buyer_estimates(spark, odd_dir):
             assert mine["approx_buyers"] == row.b
         else:
             assert abs(mine["approx_buyers"] - row.b) <= 0.05 * row.b
+
+
+def test_sample_does_not_depend_on_how_the_table_is_split(spark, odd_dir):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before, samples = spark.conf.get(setting), []
+    try:
+        for size in ("256m", "64k"):
+            spark.conf.set(setting, size)
+            rows = mk.run_sample_orders_by_status(spark, odd_dir).collect()
+            samples.append(sorted(map(str, rows)))
+    finally:
+        spark.conf.set(setting, before)
+    assert samples[0] == samples[1] and samples[0]
+
+
+def test_day_differences_do_not_depend_on_the_session_zone(spark):
+    # In New York, clocks skip from 2:00 to 3:00 on this day.
+    rows = spark.createDataFrame([(1,)], "n int").selectExpr(
+        "timestamp_ntz'2018-03-11 01:30:00' AS a", "timestamp_ntz'2018-03-11 02:30:00' AS b")
+    before, days = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days.append(rows.select(mk.fractional_days("a", "b")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == [1 / 24, 1 / 24]
+
+
+def test_order_lines_are_shuffled_once(spark, odd_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        frame = mk.run_payment_item_reconciliation(spark, odd_dir)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("Exchange hashpartitioning(order_id") == 2  # payments and lines

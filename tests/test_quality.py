@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gatehouse import schemas
 from gatehouse.operators.checks import (DistinctValuesInSet, MinBetween, RowCountBetween,
-                                        ValuesUnique, check_rows, run_suite)
+                                        Suite, ValuesUnique, check_rows, run_suite)
 from gatehouse.plans import quality as q
 from gatehouse.session import new_run_folder, new_run_name
-from gatehouse.sources.declared import (RequiredColumnNullError, SchemaMismatchError,
-                                        conform, load_declared)
-from gatehouse.sources.layers import Lakehouse, table_versions
+from gatehouse.sources.declared import (DeclaredColumn, DeclaredSchema,
+                                        RequiredColumnNullError, SchemaMismatchError, conform,
+                                        load_declared)
+from gatehouse.sources.layers import Lakehouse, publish, table_versions
 from tests.oracle import assert_matches
 
 T = dt.datetime
@@ -227,3 +229,53 @@ def test_quality_gate_reports_each_table(spark, odd_dir):
     assert set(got) == {"orders", "customers", "payments"}
     for r in got.values():
         assert r["promoted"] == r["success"]
+
+
+@pytest.mark.parametrize("kind,value,target", [
+    ("string", "2018-01-01 00:00:00+05:00", "timestamp_ntz"), ("string", "abc", "bigint"),
+    ("bigint", 9007199254740993, "double"), ("double", 1.5, "bigint")])
+def test_inexact_conversions_fail(spark, kind, value, target):
+    declared = DeclaredSchema("t", (DeclaredColumn("v", target),))
+    rows = spark.createDataFrame([(value,)], f"v {kind}")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="does not convert exactly"):
+                conform(rows, declared).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_exact_conversions_pass(spark):
+    declared = DeclaredSchema("t", (DeclaredColumn("a", "bigint"), DeclaredColumn("b", "timestamp_ntz"),
+                                    DeclaredColumn("c", "double")))
+    rows = spark.createDataFrame([("01037", "2018-01-01 10:00:00", 7), (None, None, None)],
+                                 "a string, b string, c bigint")
+    assert sorted(map(str, conform(rows, declared).collect())) == sorted(map(str, [
+        Row(a=1037, b=dt.datetime(2018, 1, 1, 10), c=7.0), Row(a=None, b=None, c=None)]))
+
+
+def test_failures_leave_staging_and_other_steps_alone(spark, monkeypatch):
+    lake = fresh_lake(spark, "gate")
+    for layer in ("testing", "staging"):
+        lake.create_layer(spark, layer)
+    testing, staging = lake.table("testing", "t"), lake.table("staging", "t")
+    publish(spark.range(1), staging)
+    publish(spark.range(5), testing)
+    fails = Suite("s", (RowCountBetween(100, 200),))
+    passes = Suite("s", (RowCountBetween(1, 10),))
+    outcome = q.gate_table(spark, "t", testing, fails, staging)
+    assert not outcome.success and not outcome.promoted and outcome.staged_rows == 1
+    # A history that cannot be written does not turn a passing suite into a failing one.
+    outcome = q.gate_table(spark, "t", testing, passes, staging, "no_such_schema.history", "r",
+                           dt.datetime(2019, 9, 1))
+    assert outcome.success and outcome.promoted and "history" in outcome.error
+    assert outcome.staged_rows == 5
+
+    def broken(*_):
+        raise OSError("no space")
+
+    publish(spark.range(3), testing)
+    monkeypatch.setattr(q, "promote", broken)
+    outcome = q.gate_table(spark, "t", testing, passes, staging)
+    assert outcome.success and not outcome.promoted and outcome.staged_rows == 5
