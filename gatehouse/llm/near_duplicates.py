@@ -4,10 +4,11 @@ A document is the bag of its runs of five words, repeats counted, and two docume
 duplicates if their bags' weighted Jaccard similarity is at least 0.8. BagMinHash signatures,
 cut into bands, propose candidates; the bags themselves decide.
 
-Nothing is compared within a group pair by pair. Documents with equal bags are one node. In
-each bucket of a band all nodes are compared with one leader, another one in each band, and
-connected nodes become one class. Then the nodes of a bucket that holds several classes are
-compared with one node of each other class, which finds links that missed the leaders.
+Large groups are not compared pair by pair. Documents with equal bags are one node. The nodes
+that share a bucket of a band are all compared if they are few; otherwise each is compared with
+two leaders: the node that meets most others, which is the original where a text was copied with
+changes, and one chosen at random. Connected nodes become one class. As long as that finds new
+links, the nodes of large buckets are then compared with a leader from another class.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the similarity limit shares a band with probability 1 - (1 - 0.8**6)**32 = 0.9999.
 BANDS, BAND_ROWS = 32, 6
+#: Buckets of up to so many nodes are compared in full.
+SMALL_BUCKET = 16
 _TEXTS_AT_ONCE = 2048
 
 
@@ -182,47 +185,53 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(_similar("text_a", "text_b")).select("a", "b"))
 
 
-def _with_leader(members: DataFrame, by: list[str]) -> DataFrame:
-    """One node of each group, a different one in each band."""
-    return members.groupBy(*by).agg(
-        F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("leader"))
+def _leader_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs to compare first: ``a, b`` with a > b."""
+    leaders = buckets.groupBy("key").agg(
+        F.max(F.struct("meets", "node"))["node"].alias("hub"),
+        F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("other"))
+    led = (buckets.where(F.col("n") > SMALL_BUCKET).join(leaders, "key")
+           .select("node", F.explode(F.array("hub", "other")).alias("leader"))
+           .where("node != leader")
+           .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")))
+    small = buckets.where(F.col("n") <= SMALL_BUCKET)
+    each = (small.select("key", F.col("node").alias("a"))
+            .join(small.select("key", F.col("node").alias("b")), "key").where("a > b"))
+    return led.unionByName(each.select("a", "b")).distinct()
 
 
 def classes(rows: DataFrame) -> DataFrame:
     """The class of every row: ``row, class``, both row numbers.
 
-    ``rows`` is a stored table with ``row`` (unique), ``text`` and ``sketch``. A class is named
-    after its smallest row. Texts without words are in no class but their own.
+    ``rows`` is a stored table with ``row`` (unique), ``document`` and ``sketch``. A class is
+    named after its smallest row. Texts without words are in no class but their own.
     """
     bags = rows.where("sketch.bag is not null").select("row", "sketch")
     nodes = bags.groupBy("sketch.bag").agg(F.min("row").alias("node"))
     members = stored(
         bags.join(nodes.select("node"), F.col("row") == F.col("node"))
         .select("node", F.explode("sketch.bands").alias("key")), "near-duplicate-bands")
-    shared = members.groupBy("key").agg(
-        F.count("*").alias("n"),
-        F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"].alias("leader")).where("n > 1")
-    members = stored(members.join(shared, "key").select("key", "node", "leader"),
-                     "near-duplicate-buckets")
-    texts = rows.select("row", "text")
-    pairs = members.where("node != leader").select(
-        F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-    links = stored(_verified(pairs, texts), "near-duplicate-links")
-    within = members.select("node").distinct()
-    labels = connected_components(within, links)
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(members.join(shared, "key"), "near-duplicate-buckets")
+    buckets = buckets.join(buckets.groupBy("node").agg(F.sum("n").alias("meets")), "node")
 
-    labelled = members.select("key", "node").join(labels, "node")
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"),
-                                        F.max("component").alias("high")).where("low != high")
-    labelled = stored(labelled.join(split.select("key"), "key"), "near-duplicate-rest")
-    others = _with_leader(labelled, ["key", "component"]).select(
-        "key", "leader", F.col("component").alias("other"))
-    rest = (labelled.join(others, "key").where("component != other")
-            .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(rest, texts), "near-duplicate-links")
-    if not more.isEmpty():
-        labels = connected_components(within, links.unionByName(more))
+    texts = rows.select("row", F.col("document.text").alias("text"))
+    links = stored(_verified(_leader_pairs(buckets), texts), "near-duplicate-links")
+    within = buckets.select("node").distinct()
+    labels = connected_components(within, links)
+    large, turn = buckets.where(F.col("n") > SMALL_BUCKET), 0
+    while True:
+        labelled = large.join(labels, "node")
+        leaders = labelled.groupBy("key").agg(F.max(F.struct(
+            F.xxhash64(F.lit(turn), "component"), "meets", "node", "component")).alias("leader"))
+        rest = (labelled.join(leaders, "key").where("component != leader.component")
+                .select(F.greatest("node", "leader.node").alias("a"),
+                        F.least("node", "leader.node").alias("b")).distinct())
+        more = stored(_verified(rest, texts), "near-duplicate-links")
+        if more.isEmpty():
+            break
+        links, turn = links.unionByName(more), turn + 1
+        labels = connected_components(within, links)
 
     named = (nodes.join(labels, "node", "left")
              .select("bag", F.coalesce("component", "node").alias("class")))
@@ -231,8 +240,7 @@ def classes(rows: DataFrame) -> DataFrame:
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
-    return stored(documents.select(F.struct("*").alias("document"), F.col("text"),
-                                   _sketch("text").alias("sketch"),
+    return stored(documents.select(F.struct("*").alias("document"), _sketch("text").alias("sketch"),
                                    F.monotonically_increasing_id().alias("row")),
                   "near-duplicate-documents")
 
