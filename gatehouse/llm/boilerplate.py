@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.llm.storage import stored
 from gatehouse.sources.tables import read_table
 
 #: Sites from which on a line is boilerplate.
@@ -37,10 +38,11 @@ def _lines(documents: DataFrame, site: str) -> DataFrame:
         F.struct(F.col("doc_id"), F.col("version"), F.col("pos")).alias("place"))
 
 
-def boilerplate_lines(documents: DataFrame, sites: int = SPREAD_SITES,
-                      site: str = "source") -> DataFrame:
-    """Lines on at least ``sites`` distinct sites: ``line, first_place``. A null site is none."""
-    lines = _lines(documents, site)
+def boilerplate_lines(lines: DataFrame, sites: int = SPREAD_SITES) -> DataFrame:
+    """Those of ``lines`` on at least ``sites`` distinct sites: ``line, first_place``.
+
+    ``lines`` has ``line, site, place``; a null site is none.
+    """
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce("site", F.lit("")), F.lit(SKETCH_BITS)))
         .alias("estimate"), F.max(F.col("site").isNull()).alias("has_null"),
@@ -66,7 +68,8 @@ def find_boilerplate(documents: DataFrame, sites: int = SPREAD_SITES,
     in the whole corpus stays, so that no wording is lost altogether. Rows that repeat an id and
     text are treated alike. A null text has no lines.
     """
-    found = (_lines(documents, site).join(boilerplate_lines(documents, sites, site), "line")
+    lines = stored(_lines(documents, site), "lines")  # cut and hashed only once
+    found = (lines.join(boilerplate_lines(lines, sites), "line")
              .where("place != first_place")
              .groupBy(F.col("place.doc_id").alias("id"), F.col("place.version").alias("version"))
              .agg(F.collect_set("place.pos").alias("found")))
