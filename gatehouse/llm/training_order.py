@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatehouse.llm.storage import stored
+from gatehouse.llm.words import release_memory
 from gatehouse.session import new_run_folder
 from gatehouse.sources.tables import read_table
 
@@ -33,6 +34,8 @@ SHARD_SEQUENCES = 4096
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DTYPE = np.dtype("<u2")
 _LAYOUT = "layout.json"
+#: Sequences are stored and moved compressed; only the shards hold plain ids.
+_COMPRESSION_LEVEL = 6
 
 
 @lru_cache(maxsize=2)
@@ -51,7 +54,8 @@ def _packer(ranks: bytes, length: int):
         end = tokenizer.n_vocab
         if end >= 1 << 16:
             raise ValueError(f"{end + 1} ids do not fit into two bytes")
-        codec, part, number = pa.Codec("zstd"), TaskContext.get().partitionId(), 0
+        codec = pa.Codec("zstd", compression_level=_COMPRESSION_LEVEL)
+        part, number = TaskContext.get().partitionId(), 0
         row = np.full(length, end, _DTYPE)
         used, owners, rows = 0, [], []
 
@@ -76,9 +80,10 @@ def _packer(ranks: bytes, length: int):
                     if used == length:
                         rows.append((part, number, used, owners, codec.compress(row, asbytes=True)))
                         used, owners, number = 0, [], number + 1
-            if len(rows) >= 1024:
-                yield batch()
-                rows = []
+                if len(rows) >= 1024:
+                    yield batch()
+                    rows = []
+            release_memory()
         if used:
             row[used:] = end
             rows.append((part, number, used, owners, codec.compress(row, asbytes=True)))
@@ -137,6 +142,7 @@ def _writer(folder: str, length: int):
                     shard, out = own, files.open_output_stream(f"{root}/.{own}-{attempt}")
                 out.write(codec.decompress(tokens.as_buffer(), size))
             yield batch.drop_columns(["tokens"])
+            release_memory()
         finish()
 
     return write
@@ -208,7 +214,7 @@ def read_slots(folder: str, first: int = 0, count: int | None = None) -> Iterato
 
 
 def run_training_order(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None,
-                       ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+                       ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Token shards of all documents, in a fresh shared folder, and their index."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return write_training_order(read_table(spark, source_dir, "documents"),
