@@ -20,7 +20,7 @@ from gatehouse.llm.training_order import write_training_order
 from gatehouse.session import new_run_folder
 from gatehouse.sources.tables import read_table
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

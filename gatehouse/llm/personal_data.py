@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.llm.words import release_memory
 from gatehouse.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -149,6 +150,7 @@ def _personal_data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays(
             [*counts, pa.array(base, pa.string()), pa.array(map(_written, found), pa.string())],
             _FOUND.names)
+        release_memory()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

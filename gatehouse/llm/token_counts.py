@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.llm.words import release_memory
 from gatehouse.sources.tables import read_table
 
 #: Context length of the models that the counts are checked against.
@@ -137,6 +138,7 @@ def token_count_udf(vocabulary_path: str):
         counter = _counter(vocabulary)
         for texts in batches:
             yield pa.array([counter.count(t.as_py()) for t in texts], pa.int64())
+            release_memory()
 
     return token_count
 

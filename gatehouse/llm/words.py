@@ -1,8 +1,8 @@
 """Cut texts into words and hash them, a whole Arrow batch at a time.
 
 Texts stay UTF-8 bytes and no Python object is made per word, so a pass over a large
-corpus costs a few dozen nanoseconds per byte. Texts are worked through in pieces of about
-a megabyte; a longer text is a piece of its own and always kept whole.
+corpus costs a few dozen nanoseconds per byte. Texts are worked through in small pieces, to
+keep memory low; a longer text is a piece of its own and always kept whole.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
@@ -81,7 +81,7 @@ def _hash_run(data: np.ndarray, table: np.ndarray, prefixes: tuple[int, ...]):
     edges = np.flatnonzero(np.diff(kind, prepend=np.uint8(0), append=np.uint8(0)))
     inside = kind[edges[:-1]] != 0
     start, end = edges[:-1][inside], edges[1:][inside]
-    power, inverse = _powers(max(20, (len(data) - 1).bit_length()))
+    power, inverse = _powers(max(PIECE_BYTES, len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((table[1][data] + np.uint64(1)) * power[:len(data)], out=sums[1:])
     undo, before = inverse[start], sums[start]
@@ -101,24 +101,33 @@ def _runs(data: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, int]]:
     yield start, len(data)
 
 
-def pieces(texts: pa.Array, table: np.ndarray = WORDS,
-           prefixes: tuple[int, ...] = ()) -> Iterator[Piece]:
-    """The words of every text, in order. A null text has no words, like an empty one."""
+def release_memory() -> None:
+    """Give back what Arrow keeps of batches already worked through.
+
+    Python workers live long and several share an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of some texts, each followed by a line break, and where each one starts."""
     large = pa.large_string()
     lines = pc.binary_join_element_wise(pc.fill_null(texts.cast(large), ""),
                                         pa.scalar("\n", large), pa.scalar("", large))
-    if isinstance(lines, pa.ChunkedArray):
-        lines = lines.combine_chunks()
-    if not len(lines):
-        return
     _, offsets, values = lines.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[lines.offset:lines.offset + len(lines) + 1]
-    values = np.frombuffer(values, np.uint8)
+    at = np.frombuffer(offsets, np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    return np.frombuffer(values, np.uint8)[at[0]:at[-1]], at - at[0]
+
+
+def pieces(texts: pa.Array, table: np.ndarray = WORDS,
+           prefixes: tuple[int, ...] = ()) -> Iterator[Piece]:
+    """The words of every text, in order. A null text has no words, like an empty one."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) + 1)
     first = 0
-    while first < len(lines):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES)))
-        last = min(last, len(lines))
-        data, at = values[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+    while first < len(texts):
+        limit = PIECE_BYTES + (sizes[first - 1] if first else 0)
+        last = max(first + 1, int(np.searchsorted(sizes, limit, "right")))
+        data, at = _lines(texts[first:last])
         found = [(a, _hash_run(data[a:b], table, prefixes)) for a, b in _runs(data, table)]
         start = np.concatenate([a + run[0] for a, run in found])
         yield Piece(last - first, data, at, np.searchsorted(at, start, "right") - 1, start,
@@ -127,6 +136,7 @@ def pieces(texts: pa.Array, table: np.ndarray = WORDS,
                     [np.concatenate([run[3][k] for _, run in found])
                      for k in range(len(prefixes))])
         first = last
+    release_memory()
 
 
 def hash_uniform(x: np.ndarray) -> np.ndarray:
