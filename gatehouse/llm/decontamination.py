@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,7 +224,8 @@ def _passages_udf(items: _Items):
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, kinds)], _PASSAGES.names)
 
-    return passages
+    # Otherwise a filter on the result would search every text a second time.
+    return passages.asNondeterministic()
 
 
 def _blocks(benchmark: DataFrame, window: int, most_words: int) -> Iterator[_Items]:
@@ -259,17 +260,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     return found
 
 
-@F.arrow_udf(T.StringType())
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without some byte ranges; a text with none is returned as it is."""
-    out = []
-    for text, cut in zip(texts.to_pylist(), spans.to_pylist()):
-        if cut:
-            data = text.encode()
-            keep = [0, *cut, len(data)]
-            text = b"".join(data[a:b] for a, b in zip(keep[::2], keep[1::2])).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The text without some byte ranges, which start and end between characters."""
+    data = text.cast("binary")
+    edges = F.concat(F.array(F.lit(0).cast("long")), spans, F.array(F.octet_length(text).cast("long")))
+
+    def kept(k: Column) -> Column:
+        start = F.get(edges, 2 * k)
+        return F.substring(data, (start + 1).cast("int"),
+                           (F.get(edges, 2 * k + 1) - start).cast("int")).cast("string")
+
+    parts = F.transform(F.sequence(F.lit(0), (F.size(spans) / 2).cast("int")), kept)
+    return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(text)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -282,7 +284,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     columns = documents.columns
     found = find_passages(documents, benchmark, window)
     kept = found.where(F.col("found.n_hit") <= F.col("found.n_words") * max_coverage)
-    cleaned = _without_spans("document.text", "found.spans")
+    cleaned = _without_spans(F.col("document.text"), F.col("found.spans"))
     return kept.select(*[cleaned.alias(c) if c == "text" else F.col("document")[c].alias(c)
                          for c in columns])
 
