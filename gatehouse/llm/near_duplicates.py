@@ -8,7 +8,7 @@ Large groups are not compared pair by pair. Documents with equal bags are one no
 that share a bucket of a band are all compared if they are few; otherwise each is compared with
 two leaders: the node that meets most others, which is the original where a text was copied with
 changes, and one chosen at random. Connected nodes become one class. As long as that finds new
-links, the nodes of large buckets are then compared with a leader from another class.
+links, the nodes of large buckets are then compared with leaders from other classes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 #: Buckets of up to so many nodes are compared in full.
 SMALL_BUCKET = 16
+#: In larger buckets, so many components have a leader in each turn.
+LEADERS = 4
 _TEXTS_AT_ONCE = 2048
 
 
@@ -177,12 +179,16 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of nodes ``a, b`` whose texts are similar."""
+    """The pairs of nodes ``a, b`` whose texts are similar, further columns unchanged.
+
+    Leaders are to be in ``b``: theirs are the texts joined first, while the rows are still small,
+    so that the rows with texts are dealt out by the many other nodes and not by a few leaders.
+    """
     def side(name: str) -> DataFrame:
         return texts.select(F.col("row").alias(name), F.col("text").alias(f"text_{name}"))
 
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_similar("text_a", "text_b")).select("a", "b"))
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .where(_similar("text_a", "text_b")).drop("text_a", "text_b"))
 
 
 def _leader_pairs(buckets: DataFrame) -> DataFrame:
@@ -200,6 +206,45 @@ def _leader_pairs(buckets: DataFrame) -> DataFrame:
     return led.unionByName(each.select("a", "b")).distinct()
 
 
+def _merged(labels: DataFrame, large: DataFrame, texts: DataFrame) -> DataFrame:
+    """Merge components (``node, component``) that large buckets still link.
+
+    Each turn compares the nodes of a bucket with a leader of every other component, or of
+    ``LEADERS`` drawn anew if there are more. It ends with a turn that finds nothing. Only buckets
+    that hold several components take part, and only the texts of their nodes are read again.
+    """
+    split = (large.join(labels, "node").groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    large = stored(large.join(split, "key"), "near-duplicate-split-buckets")
+    if large.isEmpty():
+        return labels
+    texts = stored(texts.join(large.select(F.col("node").alias("row")).distinct(), "row"),
+                   "near-duplicate-split-texts")
+    turn = 0
+    while True:
+        labelled = large.join(labels, "node")
+        hubs = labelled.groupBy("key", F.col("component").alias("to")).agg(
+            F.max(F.struct("meets", "node"))["node"].alias("b"))
+        order = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "to"), "to")
+        leaders = (hubs.withColumn("place", F.row_number().over(order))
+                   .where(F.col("place") <= LEADERS).select("key", "b", "to"))
+        rest = (labelled.join(leaders, "key").where("component != to")
+                .select(F.col("node").alias("a"), "b", F.col("component").alias("from"), "to")
+                .distinct())
+        links = stored(_verified(rest, texts).select(F.col("from").alias("a"), F.col("to").alias("b"))
+                       .distinct(), "near-duplicate-merges")
+        if links.isEmpty():
+            return labels
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+        renamed = connected_components(ends, links).select(
+            F.col("node").alias("component"), F.col("component").alias("merged"))
+        labels = stored(labels.join(renamed, "component", "left")
+                        .select("node", F.coalesce("merged", "component").alias("component")),
+                        "near-duplicate-labels")
+        turn += 1
+
+
 def classes(rows: DataFrame) -> DataFrame:
     """The class of every row: ``row, class``, both row numbers.
 
@@ -217,21 +262,10 @@ def classes(rows: DataFrame) -> DataFrame:
 
     texts = rows.select("row", F.col("document.text").alias("text"))
     links = stored(_verified(_leader_pairs(buckets), texts), "near-duplicate-links")
-    within = buckets.select("node").distinct()
-    labels = connected_components(within, links)
-    large, turn = buckets.where(F.col("n") > SMALL_BUCKET), 0
-    while True:
-        labelled = large.join(labels, "node")
-        leaders = labelled.groupBy("key").agg(F.max(F.struct(
-            F.xxhash64(F.lit(turn), "component"), "meets", "node", "component")).alias("leader"))
-        rest = (labelled.join(leaders, "key").where("component != leader.component")
-                .select(F.greatest("node", "leader.node").alias("a"),
-                        F.least("node", "leader.node").alias("b")).distinct())
-        more = stored(_verified(rest, texts), "near-duplicate-links")
-        if more.isEmpty():
-            break
-        links, turn = links.unionByName(more), turn + 1
-        labels = connected_components(within, links)
+    labels = stored(connected_components(buckets.select("node").distinct(), links),
+                    "near-duplicate-labels")
+    large = buckets.where(F.col("n") > SMALL_BUCKET).select("key", "node", "meets")
+    labels = _merged(labels, large, texts)
 
     named = (nodes.join(labels, "node", "left")
              .select("bag", F.coalesce("component", "node").alias("class")))
