@@ -4,11 +4,11 @@ A document is the bag of its runs of five words, repeats counted, and two docume
 duplicates if their bags' weighted Jaccard similarity is at least 0.8. BagMinHash signatures,
 cut into bands, propose candidates; the bags themselves decide.
 
-Large groups are not compared pair by pair. Documents with equal bags are one node. The nodes
-that share a bucket of a band are all compared if they are few; otherwise each is compared with
-two leaders: the node that meets most others, which is the original where a text was copied with
-changes, and one chosen at random. Connected nodes become one class. As long as that finds new
-links, the nodes of large buckets are then compared with a leader from another class.
+Documents with equal bags are one node. The nodes that share a bucket of a band are all compared
+if they are few. In a large bucket each is first compared with two leaders: the node that meets
+most others, which is the original where a text was copied with changes, and one chosen at random.
+Connected nodes become one class. Where a large bucket still holds several classes, every node is
+then compared with all those of other classes, block by block, so no candidate is left out.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 #: Buckets of up to so many nodes are compared in full.
 SMALL_BUCKET = 16
+#: Nodes and bytes of text in a block of a large bucket; two blocks are compared at a time.
+BLOCK_NODES, BLOCK_BYTES = 1024, 1 << 23
 _TEXTS_AT_ONCE = 2048
+_RUNS_AT_ONCE = 4096
 
 
 def shingles(piece: Piece, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,6 +203,94 @@ def _leader_pairs(buckets: DataFrame) -> DataFrame:
     return led.unionByName(each.select("a", "b")).distinct()
 
 
+def similar_between(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each of the ``left`` texts is similar to each of the ``right`` ones."""
+    text, run, count = _bags(texts)
+    total = np.bincount(text, count, minlength=len(texts))
+    # Every repeat of a run is an element of its own, so that products count what is shared.
+    each = np.repeat(np.arange(len(text)), count)
+    repeat = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+    _, element, holders = np.unique(mix(run[each] + mix(repeat.astype(np.uint64))),
+                                    return_inverse=True, return_counts=True)
+    common = np.flatnonzero(holders[element] > 1)
+    element = (np.cumsum(holders > 1) - 1)[element[common]]
+    order = np.argsort(element, kind="stable")
+    element, text = element[order], text[each[common[order]]]
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, int(element[-1]) + 1 if len(element) else 0, _RUNS_AT_ONCE):
+        own = slice(*np.searchsorted(element, [first, first + _RUNS_AT_ONCE]))
+        holds = np.zeros((len(texts), _RUNS_AT_ONCE), np.float32)
+        holds[text[own], element[own] - first] = 1
+        shared += holds[left] @ holds[right].T
+    return shared / np.maximum(total[left][:, None] + total[right] - shared, 1) >= SIMILARITY
+
+
+def _forest(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the pairs as connect all that they connect together."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = x = above[up]
+        return x
+
+    kept = []
+    for a, b in pairs.tolist():
+        if (one := top(a)) != (other := top(b)):
+            above[one] = other
+            kept.append((a, b))
+    return kept
+
+
+def _compare_blocks(nodes: pa.Table) -> pa.Table:
+    """Links between the classes of two blocks, or within one block if there is no second."""
+    second, component = nodes["second"].to_numpy(), nodes["component"].to_numpy()
+    left = np.flatnonzero(~second)
+    right = np.flatnonzero(second) if second.any() else left
+    alike = similar_between(nodes["text"].combine_chunks(), left, right)
+    a, b = np.nonzero(alike & (component[left][:, None] != component[right]))
+    pairs = np.sort(np.stack([component[left[a]], component[right[b]]], axis=1), axis=1)
+    links = np.array(_forest(np.unique(pairs, axis=0)), np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 1], "b": links[:, 0]})
+
+
+def _class_links(large: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between all classes with similar nodes in one of the large buckets."""
+    labelled = large.select("key", "node").join(labels, "node")
+    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"),
+                                         F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    labelled = stored(labelled.join(mixed, "key"), "near-duplicate-mixed")
+    texts = stored(texts.withColumnRenamed("row", "node").join(
+        labelled.select("node").distinct(), "node"), "near-duplicate-texts")
+
+    # A class that fills a block has blocks of its own, which need no comparing with each other.
+    share = F.lit(1 / BLOCK_NODES) + F.octet_length("text") / BLOCK_BYTES
+    sizes = stored(labelled.join(texts.select("node", share.alias("share")), "node")
+                   .groupBy("key", "component").agg(F.sum("share").alias("own")),
+                   "near-duplicate-sizes")
+    rest = sizes.groupBy("key").agg(F.sum(F.when(F.col("own") <= 1, F.col("own"))).alias("rest"))
+    alone = F.col("own") > 1
+    placed = labelled.join(sizes.join(rest, "key"), ["key", "component"]).select(
+        "key", "node", "component", F.struct(
+            F.when(alone, F.col("component")).otherwise(-1).alias("owner"),
+            F.pmod(F.xxhash64(F.when(alone, F.col("node")).otherwise(F.col("component"))),
+                   F.ceil(F.when(alone, F.col("own")).otherwise(F.col("rest")))).alias("number"),
+        ).alias("block"))
+    placed = stored(placed, "near-duplicate-blocks")
+    blocks = placed.select("key", "block").distinct()
+    pairs = (blocks.withColumnRenamed("block", "one")
+             .join(blocks.withColumnRenamed("block", "other"), "key")
+             .where("one <= other and (one.owner != other.owner or one.owner = -1)"))
+    sides = pairs.select("key", "one", "other", F.explode(F.array(
+        F.struct(F.col("one").alias("block"), F.lit(False).alias("second")),
+        F.struct(F.col("other").alias("block"), F.lit(True).alias("second")))).alias("side")
+    ).where("one != other or not side.second").select("key", "one", "other", "side.*")
+    return (sides.join(placed, ["key", "block"]).join(texts, "node")
+            .select("key", "one", "other", "second", "component", "text")
+            .groupBy("key", "one", "other").applyInArrow(_compare_blocks, "a long, b long"))
+
+
 def classes(rows: DataFrame) -> DataFrame:
     """The class of every row: ``row, class``, both row numbers.
 
@@ -219,19 +310,9 @@ def classes(rows: DataFrame) -> DataFrame:
     links = stored(_verified(_leader_pairs(buckets), texts), "near-duplicate-links")
     within = buckets.select("node").distinct()
     labels = connected_components(within, links)
-    large, turn = buckets.where(F.col("n") > SMALL_BUCKET), 0
-    while True:
-        labelled = large.join(labels, "node")
-        leaders = labelled.groupBy("key").agg(F.max(F.struct(
-            F.xxhash64(F.lit(turn), "component"), "meets", "node", "component")).alias("leader"))
-        rest = (labelled.join(leaders, "key").where("component != leader.component")
-                .select(F.greatest("node", "leader.node").alias("a"),
-                        F.least("node", "leader.node").alias("b")).distinct())
-        more = stored(_verified(rest, texts), "near-duplicate-links")
-        if more.isEmpty():
-            break
-        links, turn = links.unionByName(more), turn + 1
-        labels = connected_components(within, links)
+    more = stored(_class_links(buckets.where(F.col("n") > SMALL_BUCKET), labels, texts),
+                  "near-duplicate-links")
+    labels = connected_components(within, links.unionByName(more))
 
     named = (nodes.join(labels, "node", "left")
              .select("bag", F.coalesce("component", "node").alias("class")))
