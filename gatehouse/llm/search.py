@@ -110,23 +110,33 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors without repeated rows."""
+    if len(np.unique(ids)) < len(ids):
+        rows = np.unique(np.column_stack([ids, vectors]), axis=0)
+        ids, vectors = rows[:, 0], rows[:, 1:]
+    return ids, vectors
+
+
 def _search_groups(k: int):
     def found(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        ids = queries["query_id"].to_numpy()
+        ids, versions = queries["query_id"].to_numpy(), queries["version"].to_numpy()
         if len(ids) and len(vectors):
+            # Equal ids are in the same shard.
+            vec_ids, matrix = _distinct(vectors["vec_id"].to_numpy(), _matrix(vectors["vector"]))
             best = search(_matrix(queries["query"]), ids, queries["least"].to_numpy(),
-                          _matrix(vectors["vector"]), vectors["vec_id"].to_numpy(), k)
+                          matrix, vec_ids, k)
             query, rank = np.nonzero(best.scores > _NO_SCORE)
-            columns = [ids[query], best.ids[query, rank], best.scores[query, rank]]
+            columns = [ids[query], versions[query], best.ids[query, rank], best.scores[query, rank]]
         else:
-            columns = [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
+            columns = [np.zeros(0, np.int64)] * 4
+        return pa.table(dict(zip(["query_id", "version", "vec_id", "score"], columns)))
 
     return found
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    order = Window.partitionBy("query_id", "version").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -137,7 +147,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; ``is_query`` picks the
     queries among them. A query's own id is no result. Rows with a null in either column take no
     part, and only vectors of the same length are compared. Fewer than k rows are returned where
-    there are not more. Each task sees one block of queries and one shard, both of bounded size.
+    there are not more. Repeated rows count once, as queries and as results; different vectors
+    under one id are searched and ranked each on its own. Each task sees one block of queries and
+    one shard, both of bounded size.
     """
     given = stored(vectors.where("vec_id is not null and vector is not null and size(vector) > 0")
                    .select("vec_id", "vector", F.size("vector").alias("length"),
@@ -150,7 +162,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
 
     queries = given.where("is_query").select(
         "length", F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-        dealt(1, blocks).alias("block"))
+        F.xxhash64("vector").alias("version"), dealt(1, blocks).alias("block")).distinct()
     sharded = given.select("length", "vec_id", "vector", dealt(2, shards).alias("shard"))
     keys = ["length", "block", "shard"]
 
@@ -162,15 +174,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
                  .select("vec_id", "vector", *[F.col(key).alias(f"in_{key}") for key in keys]))
         return left.groupBy(*keys).cogroup(
             right.groupBy(*[f"in_{key}" for key in keys])).applyInArrow(
-            _search_groups(k), "query_id long, vec_id long, score long")
+            _search_groups(k), "query_id long, version long, vec_id long, score long")
 
     home = F.pmod("block", F.lit(shards)).cast("int")
     first = searched(queries.withColumn("least", F.lit(_NO_SCORE)), F.array(home))
     if shards > 1:
         first = stored(first, "first-neighbours")
-        kth = first.groupBy("query_id").agg(
+        kth = first.groupBy("query_id", "version").agg(
             F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(_NO_SCORE)).alias("least"))
-        asking = queries.join(kth, "query_id", "left").withColumn(
+        asking = queries.join(kth, ["query_id", "version"], "left").withColumn(
             "least", F.coalesce("least", F.lit(_NO_SCORE)))
         others = F.array_except(F.sequence(F.lit(0), F.lit(shards - 1)), F.array(home))
         first = first.unionByName(searched(asking, others))

@@ -27,6 +27,21 @@ def test_search_equals_all_pairs(spark, sizes):
     assert not got
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_vectors": 20, "query_block": 5}])
+def test_repeated_rows_count_once(spark, sizes):
+    rng = random.Random(7)
+    rows = [(i, [rng.randrange(-9, 9) for _ in range(4)]) for i in range(60)]
+    rows.append((0, [9, -9, 9, -9]))  # a second vector under the same id
+
+    def found(given):
+        frame = spark.createDataFrame(given, "vec_id long, vector array<long>")
+        return sorted(map(tuple, top_products(frame, F.col("vec_id") % 10 == 0, k=7, **sizes).collect()))
+
+    once = found(rows)
+    assert len(once) == 7 * 7
+    assert found(rows + rows) == once
+
+
 def test_nothing_to_search(spark):
     empty = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert top_products(empty, F.lit(True)).count() == 0
