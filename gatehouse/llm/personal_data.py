@@ -1,7 +1,7 @@
 """Find personal data in texts by expanding anchors.
 
 One Aho-Corasick pass over a text finds at-signs, plus signs, digits, address schemes and
-cues such as ``iban``. From each anchor a small parser looks only at the characters around it
+cues such as ``iban``, in whatever case. From each anchor a small parser looks only at the characters around it
 and decides where the item starts and ends and whether it is valid. Kinds found:
 
 - ``email``: a mail address.
@@ -41,7 +41,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]++")
 _LOGIN = re.compile(r"[^\s/@:]++(?::[^\s/@]*+)?@[A-Za-z0-9.-]++(?::[0-9]++)?")
 # At most 34 characters, the length of the longest bank account number, in groups.
-_ACCOUNT = re.compile(r"(?: ?(?:is|no\.?|number|#))?[ :#=]{1,3}"
+_ACCOUNT = re.compile(r"(?: ?(?i:is|no\.?|number|#))?[ :#=]{1,3}"
                       r"((?=[A-Z0-9 -]{0,9}[0-9]{2})[A-Z0-9]{2,34}(?:[ -][A-Z0-9]{2,4}){0,8})\b")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
@@ -64,8 +64,7 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for spelling in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(spelling, ("cue", len(cue)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -93,7 +92,8 @@ def find_spans(text: str) -> list[Span]:
     """
     spans: list[Span] = []
     mail_from = ip_from = card_from = phone_from = account_from = digits_to = 0
-    for last, (what, length) in _anchors().iter(text):
+    # The dotted capital I is the one character that lower() makes longer.
+    for last, (what, length) in _anchors().iter(text.replace("\u0130", " ").lower()):
         at = last - length + 1
         if what == "digit":
             if at >= ip_from and at >= digits_to:  # first of a run of digits
