@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.llm.storage import stored
 from gatehouse.llm.words import Piece, pieces
 from gatehouse.sources.tables import read_table
 
@@ -228,18 +229,18 @@ def _passages_udf(items: _Items):
     return passages.asNondeterministic()
 
 
-def _blocks(benchmark: DataFrame, window: int, most_words: int) -> Iterator[_Items]:
-    """The test items in blocks of bounded size, read one block at a time."""
+def _blocks(benchmark: DataFrame, window: int, most_words: int) -> Iterator[tuple[_Items, bool]]:
+    """The test items in blocks of bounded size, read one at a time, and whether more follow."""
     rows, size = [], 0
     named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                              "text")
     for row in named.toLocalIterator():
-        rows.append(row)
-        size += len(row["text"] or "") // 2 + 1  # at least as many as it has words
         if size >= most_words:
-            yield _Items(rows, window)
+            yield _Items(rows, window), True
             rows, size = [], 0
-    yield _Items(rows, window)
+        rows.append(row)
+        size += len(row["text"] or "") // 2 + 1  # at least as many as it has words
+    yield _Items(rows, window), False
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -250,14 +251,29 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     ``n_words``, ``n_hit``, ``items`` (sorted), ``words`` and ``spans``: start and end of each
     passage in words and in UTF-8 bytes. Null texts have no words. ``benchmark`` has
     ``item_id, text``; items without words are never found, equal items are found together.
+
+    If the test items take several blocks, the passages of each are stored before the next is
+    read, so that neither the driver nor a plan ever holds more than one block.
     """
-    found = documents.select(F.struct("*").alias("document"))
+    texts, earlier = documents.select(F.struct("*").alias("document")), []
     words, items = F.array().cast("array<bigint>"), F.array().cast("array<string>")
-    for block in _blocks(benchmark, window, most_words):
-        found = found.select("document", _passages_udf(block)("document.text", words, items)
-                             .alias("found"))
-        words, items = F.col("found.words"), F.col("found.items")
-    return found
+    for block, more in _blocks(benchmark, window, most_words):
+        if not more:
+            break
+        if not earlier:
+            texts = stored(texts.withColumn("row", F.monotonically_increasing_id()),
+                           "searched-documents")
+        earlier.append(stored(
+            texts.select("row", _passages_udf(block)("document.text", words, items).alias("found"))
+            .where("found.n_hit > 0").select("row", "found.words", "found.items"), "test-passages"))
+        del block
+    if earlier:
+        known = reduce(DataFrame.unionByName, earlier).groupBy("row").agg(
+            *[F.flatten(F.collect_list(c)).alias(c) for c in ("words", "items")])
+        texts = texts.join(known, "row", "left")
+        words, items = F.coalesce("words", words), F.coalesce("items", items)
+    return texts.select("document", _passages_udf(block)("document.text", words, items)
+                        .alias("found"))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
