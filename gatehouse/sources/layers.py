@@ -6,21 +6,31 @@ single catalog operation, so readers see the old content until the new one is co
 and a failed or rejected write changes nothing. The view keeps the version's partition
 column, so filters on it still prune directories.
 
-Superseded versions are kept; ``table_versions`` lists them for a maintenance job to
-expire under the retention policy of the deployment.
+A version's name carries the time it was written. Superseded versions are kept until
+``retention.expire_versions`` deletes them.
+
+A table may also be made of parts, such as years: ``publish_parts`` writes only the parts that
+changed, and the view reads every part from the version that holds it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "gatehouse.version"
+PARTS_PROPERTY = "gatehouse.parts"
+_EPOCH = dt.datetime(1970, 1, 1)
+
+# Folder of every version that this process began to write. Only these may be deleted.
+_written: dict[str, str] = {}
 
 
 class TableNotEmptyError(RuntimeError):
@@ -41,6 +51,22 @@ def beside(folder: str, purpose: str) -> str:
     return f"{parent}/.{name}-{purpose}-{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
+def file_system(spark: SparkSession, folder: str):
+    """The file system that holds ``folder``, and the folder as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def restore_folder(spark: SparkSession, target: str) -> bool:
+    """Bring back the newest copy set aside if a run died before it replaced ``target``."""
+    files, place = file_system(spark, target)
+    if files.exists(place):
+        return False
+    aside = place.getParent().suffix(f"/.{place.getName()}-superseded-*")
+    copies = sorted(files.globStatus(aside) or [], key=lambda copy: copy.getPath().getName())
+    return bool(copies) and files.rename(copies[-1].getPath(), place)
+
+
 def replace_folder(spark: SparkSession, fresh: str, target: str) -> None:
     """Move the complete folder ``fresh`` to ``target``, setting an earlier one aside."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -103,6 +129,15 @@ def current_version(spark: SparkSession, name: str) -> str | None:
     return table_property(spark, name, VERSION_PROPERTY)
 
 
+def versions_read(spark: SparkSession, name: str) -> set[str]:
+    """All version tables that readers of ``name`` see: one, or those that hold its parts."""
+    parts = table_property(spark, name, PARTS_PROPERTY)
+    if parts:
+        return set(json.loads(parts).values())
+    version = current_version(spark, name)
+    return {version} if version else set()
+
+
 def table_versions(spark: SparkSession, name: str) -> list[str]:
     """All version tables of ``name``, oldest first, the current one included."""
     schema, table = name.rsplit(".", 1)
@@ -111,17 +146,53 @@ def table_versions(spark: SparkSession, name: str) -> list[str]:
     return [f"{schema}.{t}" for t in sorted(found)]
 
 
-def _new_version_name(name: str) -> str:
-    """A fresh version name that sorts after every earlier one (nanosecond clock first)."""
-    return f"{name}__v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+def _new_version(spark: SparkSession, name: str, written_at: dt.datetime | None = None) -> str:
+    """Begin a version of ``name``: its name sorts by time, and its folder marks the begun write."""
+    if written_at is None:
+        stamp = time.time_ns()
+    else:
+        stamp = (written_at - _EPOCH) // dt.timedelta(microseconds=1) * 1000
+    version = f"{name}__v{stamp:020d}{uuid.uuid4().hex[:6]}"
+    folder = f"{schema_folder(spark, name)}/{version.rsplit('.', 1)[1]}"
+    files, place = file_system(spark, folder)
+    files.mkdirs(place)
+    _written[version] = folder
+    return version
+
+
+def schema_folder(spark: SparkSession, name: str) -> str:
+    """Where the versions of table ``name`` are stored."""
+    return spark.catalog.getDatabase(name.rsplit(".", 1)[0]).locationUri.rstrip("/")
+
+
+def version_time(version: str) -> dt.datetime:
+    """When a version was written, or its write begun, in UTC without a zone."""
+    nanoseconds = int(version.rsplit("__v", 1)[1][:20])
+    return _EPOCH + dt.timedelta(microseconds=nanoseconds // 1000)
+
+
+def may_delete(version: str) -> bool:
+    """Whether this process wrote the version; the library deletes no others."""
+    return version in _written
+
+
+def delete_version(spark: SparkSession, version: str) -> None:
+    """Delete the data of a version that this process wrote, finished or not."""
+    folder = _written[version]
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(version)}")
+    files, place = file_system(spark, folder)
+    files.delete(place, True)
 
 
 def _point(spark: SparkSession, name: str, version: str,
            properties: dict[str, str] | None = None) -> None:
-    props = {VERSION_PROPERTY: version, **(properties or {})}
-    listed = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ({listed}) "
-              f"AS SELECT * FROM {_quote(version)}")
+    _define(spark, name, f"SELECT * FROM {_quote(version)}",
+            {VERSION_PROPERTY: version, **(properties or {})})
+
+
+def _define(spark: SparkSession, name: str, query: str, properties: dict[str, str]) -> None:
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ({listed}) AS {query}")
 
 
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
@@ -137,7 +208,8 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
             validate: Callable[[DataFrame], None] | None = None,
             rebalance: bool = True, version_of: str | None = None,
-            properties: dict[str, str] | None = None) -> str:
+            properties: dict[str, str] | None = None,
+            written_at: dt.datetime | None = None) -> str:
     """Replace the whole content of ``name`` with ``df``, failure-safe.
 
     The rows are written once, as a new version. ``validate`` then runs on the written
@@ -150,10 +222,21 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     ``version_of`` stores the version as a version of another table (for example the
     staging table a validated load may be promoted to; see ``promote``) while ``name``
     still reads it. ``properties`` are recorded on the view with the version, in the
-    same catalog operation.
+    same catalog operation. ``written_at`` (UTC, without a zone) is the time that counts as the
+    version's age, by default now.
     """
     spark = df.sparkSession
-    version = _new_version_name(version_of or name)
+    version = _write_version(df, version_of or name, partition_by, validate, rebalance, written_at)
+    _point(spark, name, version, properties)
+    return version
+
+
+def _write_version(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                   validate: Callable[[DataFrame], None] | None = None, rebalance: bool = True,
+                   written_at: dt.datetime | None = None) -> str:
+    """Store ``df`` as a new version of ``name`` that nobody reads yet."""
+    spark = df.sparkSession
+    version = _new_version(spark, name, written_at)
     writer_df = df
     if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
@@ -167,7 +250,37 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     except BaseException:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(version)}")
         raise
-    _point(spark, name, version, properties)
+    return version
+
+
+def publish_parts(df: DataFrame, name: str, column: str, parts: Collection | None = None,
+                  properties: dict[str, str] | None = None) -> str | None:
+    """Replace some ``parts`` of table ``name``, those being the values of ``column``.
+
+    ``df`` holds the new rows of these parts, of which one may be None; by default it replaces the
+    whole table. They are written as one version, partitioned by ``column``. The view then reads
+    these parts from it and every other part from where it was, all in one switch. Parts are few,
+    such as years: each is listed in the view. Returns the new version, or None if nothing changed.
+    """
+    spark = df.sparkSession
+    held = json.loads(table_property(spark, name, PARTS_PROPERTY) or "{}") if parts is not None else {}
+    version = None
+    if parts is None or parts or not held:
+        version = _write_version(df, name, [column])
+        if parts is None or not held:
+            parts = [row[0] for row in spark.table(version).select(column).distinct().collect()]
+        held |= {json.dumps(part): version for part in parts}
+    by_version: dict[str, list] = {}
+    for part, holder in held.items():
+        by_version.setdefault(holder, []).append(json.loads(part))
+    queries = []
+    for holder, own in sorted(by_version.items()):
+        listed = ", ".join(repr(part) for part in own if part is not None)
+        tests = [f"`{column}` IN ({listed})"] if listed else []
+        tests += [f"`{column}` IS NULL"] if None in own else []
+        queries.append(f"SELECT * FROM {_quote(holder)} WHERE {' OR '.join(tests)}")
+    _define(spark, name, " UNION ALL ".join(queries) or f"SELECT * FROM {_quote(version)}",
+            {PARTS_PROPERTY: json.dumps(held), **(properties or {})})
     return version
 
 

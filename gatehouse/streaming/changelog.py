@@ -1,4 +1,8 @@
-"""A per-batch changelog of updated aggregate rows and the latest state read from it."""
+"""A per-batch log of streamed rows or updated aggregates, and the latest state read from it.
+
+Every batch is written to a folder of its own. Only folders whose write finished are read, so an
+interrupted one counts as if it had never begun.
+"""
 
 from __future__ import annotations
 
@@ -6,60 +10,64 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from gatehouse.sources.layers import file_system
+
 
 def _attempt_name() -> str:
     """A folder value that sorts by time and never reads back as a number."""
     return f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
+def _write_attempt(rows: DataFrame, folder: str) -> None:
+    """Write rows below ``folder`` and mark them as finished."""
+    target = f"{folder}/attempt={_attempt_name()}"
+    rows.write.mode("errorifexists").parquet(target)
+    files, done = file_system(rows.sparkSession, f"{target}.finished")
+    files.create(done).close()
+
+
+def _finished(spark: SparkSession, path: str, column: str) -> dict[int, str]:
+    """The latest finished attempt for each value of ``column`` below ``path``."""
+    files, marks = file_system(spark, f"{path.rstrip('/')}/{column}=*/attempt=*.finished")
+    found = sorted(str(mark.getPath()).removesuffix(".finished") for mark in files.globStatus(marks) or [])
+    return {int(attempt.rsplit("/", 2)[1].removeprefix(f"{column}=")): attempt for attempt in found}
+
+
 def batch_writer(path: str):
     """A ``foreachBatch`` function writing each batch to its own attempt folder.
 
     Rows go to ``<path>/batch_id=<id>/attempt=<stamp>``. A batch replayed after a failure
     writes a second attempt instead of touching the first, and readers use only the
-    latest attempt of each batch, so a replay never counts rows twice.
+    latest finished attempt of each batch, so a replay never counts rows twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = _attempt_name()
-        (batch.write.mode("errorifexists")
-         .parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"))
+        _write_attempt(batch, f"{path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Changelog rows of the latest attempt of every batch, with their ``batch_id``."""
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The newest finished batch of a log, or -1 if there is none."""
+    return max(_finished(spark, path, "batch_id"), default=-1)
+
+
+def read_changelog(spark: SparkSession, path: str, schema: StructType, after: int = -1) -> DataFrame:
+    """Rows of every finished batch later than ``after``, with their ``batch_id``."""
     full = StructType(schema.fields + [StructField("batch_id", LongType()),
                                        StructField("attempt", StringType())])
-    log = spark.read.schema(full).parquet(path)
-    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    folders = [f for batch, f in _finished(spark, path, "batch_id").items() if batch > after]
+    if not folders:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def _snapshot_folder(path: str) -> str:
     return f"{path.rstrip('/')}.snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, path: str,
-                     schema: StructType) -> tuple[int, str] | None:
-    """(last batch covered, attempt) of the newest snapshot, or None if there is none."""
-    full = StructType(schema.fields + [StructField("upto", LongType()),
-                                       StructField("attempt", StringType())])
-    try:
-        marks = (spark.read.schema(full).parquet(_snapshot_folder(path))
-                 .select("upto", "attempt").distinct().collect())
-    except AnalysisException:
-        return None
-    if not marks:
-        return None
-    best = max(marks, key=lambda r: (r["upto"], r["attempt"]))
-    return int(best["upto"]), str(best["attempt"])
-
-
 def _reduce_latest(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
@@ -70,18 +78,16 @@ def latest_state(spark: SparkSession, path: str, schema: StructType,
                  keys: Sequence[str]) -> DataFrame:
     """The most recent row of every key: the aggregate's current state.
 
-    Reads the newest snapshot (see ``compact``) and only the batches after it, so the
+    Reads the newest finished snapshot (see ``compact``) and only the batches after it, so the
     cost follows the state size plus recent changes, not the stream's whole history.
     """
-    log = read_changelog(spark, path, schema)
-    snapshot = _newest_snapshot(spark, path, schema)
-    if snapshot is not None:
-        upto, attempt = snapshot
-        base = (spark.read.schema(schema).parquet(
-            f"{_snapshot_folder(path)}/upto={upto}/attempt={attempt}")
+    snapshots = _finished(spark, _snapshot_folder(path), "upto")
+    if not snapshots:
+        return _reduce_latest(read_changelog(spark, path, schema), schema, keys)
+    upto = max(snapshots)
+    base = (spark.read.schema(schema).parquet(snapshots[upto])
             .withColumn("batch_id", F.lit(upto).cast("long")))
-        log = base.unionByName(log.where(F.col("batch_id") > upto))
-    return _reduce_latest(log, schema, keys)
+    return _reduce_latest(base.unionByName(read_changelog(spark, path, schema, after=upto)), schema, keys)
 
 
 def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int:
@@ -90,11 +96,7 @@ def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[s
     Snapshots are written beside the changelog under ``<path>.snapshots``; the changelog
     itself is left as it is. Later reads start from the newest snapshot.
     """
-    covered = read_changelog(spark, path, schema).agg(F.max("batch_id")).first()[0]
-    if covered is None:
-        return -1
-    state = latest_state(spark, path, schema, keys)
-    attempt = _attempt_name()
-    (state.write.mode("errorifexists")
-     .parquet(f"{_snapshot_folder(path)}/upto={covered}/attempt={attempt}"))
-    return int(covered)
+    covered = last_batch(spark, path)
+    if covered >= 0:
+        _write_attempt(latest_state(spark, path, schema, keys), f"{_snapshot_folder(path)}/upto={covered}")
+    return covered

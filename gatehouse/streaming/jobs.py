@@ -8,19 +8,23 @@ arrive arbitrarily late and must still count, so state holds one entry per key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
                                StructType)
 
-from gatehouse.functions.columns import MONEY_SUM_TYPE
+from gatehouse.functions.columns import MONEY_SUM_TYPE, purchase_year
 from gatehouse.operators.checks import (SUITE_COLUMNS, DistinctValuesInSet, RowCountBetween,
                                         Suite, ValuesUnique)
 from gatehouse.operators.relational import union_all
-from gatehouse.plans.mart import MART_TABLE, mart_from_totals, publish_mart, read_mart
-from gatehouse.sources.layers import table_property
-from gatehouse.streaming.changelog import (batch_writer, compact, latest_state,
+from gatehouse.plans.mart import MART_TABLE, mart_from_totals
+from gatehouse.session import ensure_checkpoint_dir
+from gatehouse.sources.layers import publish_parts, table_property
+from gatehouse.streaming.changelog import (batch_writer, compact, last_batch, latest_state,
                                           read_changelog)
 
 
@@ -179,74 +183,77 @@ def suite_from_key_value_counts(spark: SparkSession, changelog: str, table: str,
 
 # ---------------------------------------------------------------- order-value table
 
-ORDERS_MARK = "gatehouse.refresh.orders_mtime"
-CUSTOMERS_MARK = "gatehouse.refresh.customers_mtime"
+ORDERS_MARK = "gatehouse.refresh.orders_batch"
+CUSTOMERS_MARK = "gatehouse.refresh.customers_batch"
 TOTALS_MARK = "gatehouse.refresh.totals_batch"
 
 
-def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Landed rows with the modification time (epoch ms) of the file holding each."""
-    return spark.read.schema(schema).parquet(path).withColumn(
-        "__mtime", F.unix_millis(F.col("_metadata.file_modification_time")))
+def start_row_log(rows: DataFrame, log: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep arriving rows under the id of the batch that brought them, each row once."""
+    return _run(rows.writeStream.foreachBatch(batch_writer(log)), checkpoint, trigger_once)
 
 
-def refresh_mart(spark: SparkSession, orders_path: str, customers_path: str,
+def refresh_mart(spark: SparkSession, orders_log: str, customers_log: str,
                  totals_changelog: str, orders_schema: StructType,
                  customers_schema: StructType, lake, layer: str = "warehouse") -> str:
-    """Republish the order-value table from landed orders and customers and live totals.
-
-    Orders and customers are landed by ``start_file_landing``; payment totals come from
-    the state of ``start_payment_totals``, so a late payment updates its order's total.
-    After the first build, only orders touched since the previous refresh are rebuilt:
-    orders in newer landed files, orders of customers in newer landed files, and orders
-    whose totals changed in later batches. Every other row is carried over from the
-    previous version. Progress marks are stored on the published table with its version,
-    and re-reading a file at a mark's boundary only rebuilds the same orders again, so a
-    refresh is idempotent. The table is replaced as a whole, failure-safe.
+    """Bring the order-value table up to date with logged orders and customers and live totals.
+
+    Orders and customers are logged by ``start_row_log``; payment totals come from the state of
+    ``start_payment_totals``, so a late payment updates its order's total. After the first build,
+    only orders touched since the previous refresh are rebuilt: orders of later batches, orders of
+    customers of later batches, and orders whose totals changed in later batches. Only the purchase
+    years that hold such orders are written again. Batch ids mark the progress; they are stored on
+    the published table in the switch that shows the new rows, so a refresh that stops halfway is
+    simply done again.
     """
     name = lake.table(layer, MART_TABLE)
-    orders = _landed(spark, orders_path, orders_schema)
-    customers = _landed(spark, customers_path, customers_schema)
-    totals_log = read_changelog(spark, totals_changelog, TOTALS_STATE)
-    marks = {ORDERS_MARK: orders.agg(F.max("__mtime")).first()[0],
-             CUSTOMERS_MARK: customers.agg(F.max("__mtime")).first()[0],
-             TOTALS_MARK: totals_log.agg(F.max("batch_id")).first()[0]}
+    marks = {ORDERS_MARK: last_batch(spark, orders_log), CUSTOMERS_MARK: last_batch(spark, customers_log),
+             TOTALS_MARK: last_batch(spark, totals_changelog)}
     previous = {key: table_property(spark, name, key) for key in marks}
+    orders = read_changelog(spark, orders_log, orders_schema)
+    customers = read_changelog(spark, customers_log, customers_schema).drop("batch_id")
     totals = current_payment_totals(spark, totals_changelog)
-    order_rows, customer_rows = orders.drop("__mtime"), customers.drop("__mtime")
+    properties = {key: str(batch) for key, batch in marks.items()}
+    year = purchase_year("order_purchase_timestamp")
     if any(value is None for value in previous.values()):
-        mart = mart_from_totals(order_rows, customer_rows, totals)
-    else:
-        new_customers = (customers.where(F.col("__mtime") >= int(previous[CUSTOMERS_MARK]))
-                         .select("customer_id").distinct())
-        touched = union_all([
-            orders.where(F.col("__mtime") >= int(previous[ORDERS_MARK])).select("order_id"),
-            orders.join(new_customers, "customer_id", "left_semi").select("order_id"),
-            totals_log.where(F.col("batch_id") > int(previous[TOTALS_MARK])).select("order_id"),
-        ]).distinct()
-        kept = read_mart(spark, name).join(touched, "order_id", "left_anti")
-        rebuilt = mart_from_totals(order_rows.join(touched, "order_id", "left_semi"),
-                                   customer_rows,
-                                   totals.join(touched, "order_id", "left_semi"))
-        mart = kept.unionByName(rebuilt)
-    recorded = {key: str(value) for key, value in marks.items() if value is not None}
-    if len(recorded) < len(marks):
-        recorded = {}
-    return publish_mart(mart, lake, layer, properties=recorded)
+        lake.create_layer(spark, layer)
+        mart = mart_from_totals(orders.drop("batch_id"), customers, totals)
+        publish_parts(mart.withColumn("order_year", year), name, "order_year", properties=properties)
+        return name
+    orders_done, customers_done, totals_done = (int(previous[key]) for key in marks)
+    new_customers = (read_changelog(spark, customers_log, customers_schema, after=customers_done)
+                     .select("customer_id").distinct())
+    touched = union_all([
+        orders.where(F.col("batch_id") > orders_done).select("order_id"),
+        orders.join(new_customers, "customer_id", "left_semi").select("order_id"),
+        read_changelog(spark, totals_changelog, TOTALS_STATE, after=totals_done).select("order_id"),
+    ]).distinct()
+    ensure_checkpoint_dir(spark)
+    touched = touched.checkpoint()
+    published = spark.table(name)
+    rebuilt = mart_from_totals(orders.drop("batch_id").join(touched, "order_id", "left_semi"), customers,
+                               totals.join(touched, "order_id", "left_semi")).withColumn("order_year", year)
+    rebuilt = rebuilt.checkpoint()
+    years = [row[0] for row in published.join(touched, "order_id", "left_semi").select("order_year")
+             .union(rebuilt.select("order_year")).distinct().collect()]
+    in_years = reduce(or_, [F.col("order_year").eqNullSafe(F.lit(y)) for y in years], F.lit(False))
+    kept = published.where(in_years).join(touched, "order_id", "left_anti")
+    publish_parts(kept.unionByName(rebuilt), name, "order_year", years, properties)
+    return name
 
 
 def advance_order_value_mart(spark: SparkSession, orders: DataFrame, customers: DataFrame,
                              payments: DataFrame, folder: str, lake,
                              layer: str = "warehouse") -> str:
-    """Process everything that has arrived on the three streams, then republish the mart.
+    """Process everything that has arrived on the three streams, then refresh the mart.
 
-    ``folder`` holds the landed rows, payment totals and the three checkpoints; calling
+    ``folder`` holds the logged rows, payment totals and the three checkpoints; calling
     this again with the same folder resumes each stream where it stopped. Returns the
     published mart's name.
     """
     base = folder.rstrip("/")
-    start_file_landing(orders, f"{base}/orders/landed", f"{base}/orders/progress")
-    start_file_landing(customers, f"{base}/customers/landed", f"{base}/customers/progress")
+    start_row_log(orders, f"{base}/orders/log", f"{base}/orders/progress")
+    start_row_log(customers, f"{base}/customers/log", f"{base}/customers/progress")
     start_payment_totals(payments, f"{base}/payments/totals", f"{base}/payments/progress")
-    return refresh_mart(spark, f"{base}/orders/landed", f"{base}/customers/landed",
+    return refresh_mart(spark, f"{base}/orders/log", f"{base}/customers/log",
                         f"{base}/payments/totals", orders.schema, customers.schema, lake, layer)

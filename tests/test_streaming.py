@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 from gatehouse.plans import mart
 from gatehouse.session import new_run_folder, new_run_name
-from gatehouse.sources.layers import Lakehouse, table_property
-from gatehouse.streaming import jobs
+from gatehouse.sources.layers import Lakehouse, table_property, versions_read
+from gatehouse.streaming import changelog, jobs
 
 PAYMENT_DDL = ("order_id string, payment_sequential bigint, payment_type string, "
                "payment_installments bigint, payment_value double")
@@ -96,3 +98,53 @@ def test_streaming_mart_refresh_matches_a_batch_build(spark):
     got = mart.read_mart(spark, name)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.count() == 5
+
+
+def test_a_refresh_writes_only_the_years_it_touches(spark):
+    """Files with old times are processed too, as progress does not depend on clocks."""
+    folder = tempfile.mkdtemp(prefix="gatehouse-smart-")
+    lake = Lakehouse(new_run_folder(spark, "smart"), namespace=new_run_name("smart") + "_")
+    ddl = {"orders": "order_id string, customer_id string, order_status string, "
+                     "order_purchase_timestamp timestamp_ntz",
+           "customers": "customer_id string, customer_unique_id string, customer_state string",
+           "payments": PAYMENT_DDL}
+
+    def advance(phase, **rows):
+        for label, given in rows.items():
+            spark.createDataFrame(given, ddl[label]).coalesce(1).write.parquet(
+                f"{folder}/{label}/incoming/{phase}")
+            for file in glob.glob(f"{folder}/{label}/incoming/{phase}/part*"):
+                os.utime(file, (1e9 - phase, 1e9 - phase))
+        streams = {label: stream(spark, f"{folder}/{label}", ddl[label]) for label in ddl}
+        return jobs.advance_order_value_mart(spark, streams["orders"], streams["customers"],
+                                             streams["payments"], f"{folder}/state", lake)
+
+    def values(name):
+        return {r["order_id"]: r["total_order_value"] for r in mart.read_mart(spark, name).collect()}
+
+    name = advance(0, orders=[(f"o{y}", "c", "delivered", dt.datetime(y, 5, 1)) for y in (2017, 2018)]
+                   + [("none", "c", "delivered", None)], customers=[("c", "u", "SP")],
+                   payments=[(o, 1, "boleto", 1, 1.0) for o in ("o2017", "o2018", "none")])
+    first = versions_read(spark, name)
+    advance(1, orders=[("late", "c", "delivered", dt.datetime(2018, 1, 1))],
+            payments=[("late", 1, "boleto", 1, 5.0), ("o2018", 2, "boleto", 1, 2.0)])
+    assert values(name) == {"o2017": 1.0, "o2018": 3.0, "none": 1.0, "late": 5.0}
+    second = versions_read(spark, name) - first
+    assert len(second) == 1 and first < versions_read(spark, name)
+    assert {r["order_year"] for r in spark.table(second.pop()).collect()} == {2018}
+    before = versions_read(spark, name)
+    advance(2, payments=[])
+    assert versions_read(spark, name) == before
+
+
+def test_unfinished_batches_and_snapshots_are_not_read(spark):
+    folder = tempfile.mkdtemp(prefix="gatehouse-log-")
+    rows = spark.createDataFrame([("a", 1)], "k string, n long")
+    log = f"{folder}/log"
+    changelog.batch_writer(log)(rows, 0)
+    assert changelog.compact(spark, log, rows.schema, ["k"]) == 0
+    other = spark.createDataFrame([("a", 99)], "k string, n long")
+    for cut_short in (f"{log}/batch_id=1", f"{log}/batch_id=0", f"{log}.snapshots/upto=5"):
+        other.write.parquet(f"{cut_short}/attempt=a9")  # no mark says that it finished
+    assert [tuple(r) for r in changelog.latest_state(spark, log, rows.schema, ["k"]).collect()] == [("a", 1)]
+    assert changelog.last_batch(spark, log) == 0
