@@ -519,3 +519,159 @@ def seller_late_shipments(items: DataFrame, orders: DataFrame) -> DataFrame:
 def run_seller_late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Marketplace(spark, source_dir)
     return seller_late_shipments(shop.items, shop.orders)
+
+
+# ---------------------------------------------------------------- answers to reviews
+
+REVIEW_ANSWER_TIME_SQL = """
+WITH r AS (
+  SELECT DISTINCT i.seller_id, r.order_id, r.review_id, r.review_creation_date AS made,
+         r.review_answer_timestamp AS answer
+  FROM order_reviews r JOIN order_items i ON r.order_id = i.order_id),
+h AS (SELECT seller_id, strftime(made, '%Y-%m') AS review_month,
+             (epoch_us(answer) - epoch_us(made)) / 3600000000.0 AS hours FROM r)
+SELECT seller_id, review_month, COUNT(*) AS reviews, COUNT(hours) AS answered,
+       avg(hours) AS avg_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM h GROUP BY 1, 2
+"""
+
+
+def review_answer_time(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Hours from a review's creation to its answer, per seller and month of creation.
+
+    A review counts for every seller in its order. ``p90_hours`` is the smallest time that nine in
+    ten answers did not exceed. Equal times are counted first and then summed up in order, so a
+    seller with very many reviews is sorted, not held in memory.
+    """
+    sellers = items.select("order_id", "seller_id").distinct()
+    rows = reviews.select("order_id", "review_id", "review_creation_date", "review_answer_timestamp").distinct()
+    hours = fractional_days("review_creation_date", "review_answer_timestamp") * 24
+    keys = ["seller_id", "review_month"]
+    counted = (rows.join(sellers, "order_id")
+               .groupBy("seller_id", year_month("review_creation_date").alias("review_month"),
+                        hours.alias("hours"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    answered = F.when(F.col("hours").isNotNull(), F.col("n")).otherwise(0)
+    upto = F.sum("answered").over(Window.partitionBy(*keys).orderBy(F.col("hours").asc_nulls_first()))
+    total = F.sum("answered").over(Window.partitionBy(*keys))
+    placed = counted.withColumn("answered", answered).withColumns({"upto": upto, "total": total})
+    return placed.groupBy(*keys).agg(
+        F.sum("n").alias("reviews"), F.sum("answered").alias("answered"),
+        (F.try_divide(F.sum(F.col("hours") * F.col("n")), F.sum("answered"))).alias("avg_hours"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("total") * 9, F.col("hours"))).alias("p90_hours"))
+
+
+def run_review_answer_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = Marketplace(spark, source_dir)
+    return review_answer_time(shop.reviews, shop.items)
+
+
+# ---------------------------------------------------------------- freight share
+
+FREIGHT_SHARE_BY_STATE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_items WHERE price IS NOT NULL AND freight_value IS NOT NULL),
+o AS (
+  SELECT DISTINCT o.order_id, upper(trim(c.customer_state)) AS customer_state,
+         strftime(o.order_purchase_timestamp, '%Y-%m') AS order_year_month
+  FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id),
+s AS (
+  SELECT customer_state, order_year_month, COUNT(*) AS lines,
+         CAST(SUM(CAST(price AS DECIMAL(18,6))) AS DOUBLE) AS revenue,
+         CAST(SUM(CAST(freight_value AS DECIMAL(18,6))) AS DOUBLE) AS freight
+  FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2)
+SELECT *, freight / NULLIF(revenue, 0) AS freight_share FROM s
+"""
+
+
+def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight as a share of item revenue per customer state and purchase month.
+
+    States are compared in upper case without outer spaces. A line counts once in every state of its
+    order's customer, however often the order or the customer is repeated.
+    """
+    placed = (orders_with_customers(orders.select("order_id", "customer_id", "order_purchase_timestamp"),
+                                    customers, ("customer_state",))
+              .select("order_id", F.upper(F.trim("customer_state")).alias("customer_state"),
+                      year_month("order_purchase_timestamp").alias("order_year_month")).distinct())
+    lines = (items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull()).distinct()
+             .select("order_id", "price", "freight_value"))
+    return (lines.join(placed, "order_id").groupBy("customer_state", "order_year_month")
+            .agg(F.count(F.lit(1)).alias("lines"), exact_sum("price").alias("revenue"),
+                 exact_sum("freight_value").alias("freight"))
+            .withColumn("freight_share", F.try_divide("freight", "revenue")))
+
+
+def run_freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = Marketplace(spark, source_dir)
+    return freight_share_by_state(shop.items, shop.orders, shop.customers)
+
+
+# ---------------------------------------------------------------- open orders
+
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH o AS (
+  SELECT DISTINCT * FROM shop_orders
+  WHERE order_purchase_timestamp IS NOT NULL
+    AND coalesce(order_status NOT IN ('canceled', 'unavailable'), true)
+    AND NOT (coalesce(order_status = 'delivered', false) AND order_delivered_customer_date IS NULL)),
+d AS (
+  SELECT order_purchase_timestamp::DATE AS p, order_approved_at::DATE AS a, order_delivered_carrier_date::DATE AS c,
+         order_delivered_customer_date::DATE AS d, order_estimated_delivery_date::DATE AS e FROM o),
+days AS (
+  SELECT unnest(generate_series((SELECT min(p) FROM d), (SELECT max(p) FROM d), INTERVAL 1 DAY))::DATE AS day),
+open AS (
+  SELECT day, CASE WHEN c <= day THEN 'with_carrier' WHEN a <= day THEN 'approved' ELSE 'purchased' END AS stage,
+         COUNT(*) AS n, COUNT(*) FILTER (WHERE e < day) AS late
+  FROM days JOIN d ON p <= day AND (d IS NULL OR d > day) GROUP BY 1, 2)
+SELECT day, stage, coalesce(n, 0) AS open_orders, coalesce(late, 0) AS overdue_orders
+FROM days CROSS JOIN (VALUES ('purchased'), ('approved'), ('with_carrier')) s(stage) LEFT JOIN open USING (day, stage)
+"""
+
+
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders still open at the end of each day, by the furthest step they had reached.
+
+    An order adds one to a stage on the day it enters and takes it back on the day it leaves, so each
+    is counted with a few changes however long it stays open; running sums over the days do the
+    rest. Cancelled orders, and delivered ones without a delivery date, are left out.
+    """
+    status = F.col("order_status")
+    counted = orders.where(
+        F.col("order_purchase_timestamp").isNotNull()
+        & F.coalesce(~status.isin("canceled", "unavailable"), F.lit(True))
+        & ~(F.coalesce(status == "delivered", F.lit(False)) & F.col("order_delivered_customer_date").isNull()))
+    never = F.lit("9999-12-31").cast("date")
+
+    def reached(step: str) -> F.Column:
+        return F.coalesce(F.to_date(step), never)
+
+    steps = counted.distinct().select(
+        F.to_date("order_purchase_timestamp").alias("bought"), reached("order_approved_at").alias("approved"),
+        reached("order_delivered_carrier_date").alias("shipped"),
+        reached("order_delivered_customer_date").alias("delivered"),
+        reached("order_estimated_delivery_date").alias("due"))
+    stays = {"purchased": ("bought", F.least("approved", "shipped", "delivered")),
+             "approved": ("approved", F.least("shipped", "delivered")), "with_carrier": ("shipped", F.col("delivered"))}
+    changes = []
+    for stage, (start, end) in stays.items():
+        entered = F.greatest("bought", start)
+        late = F.greatest(entered, F.date_add(F.least("due", F.date_sub(never, 1)), 1))
+        for day, sign, is_open, is_late in ((entered, 1, entered < end, F.lit(False)), (late, 1, F.lit(False), late < end),
+                                            (end, -1, entered < end, late < end)):
+            changes.append(F.struct(day.alias("day"), F.lit(stage).alias("stage"),
+                                    (is_open.cast("int") * sign).alias("open"),
+                                    (is_late.cast("int") * sign).alias("late")))
+    events = (steps.select(F.explode(F.array(*changes)).alias("change")).select("change.*")
+              .where((F.col("open") != 0) | (F.col("late") != 0))
+              .groupBy("day", "stage").agg(F.sum("open").alias("open"), F.sum("late").alias("late")))
+    days = (steps.agg(F.min("bought").alias("first"), F.max("bought").alias("last")).where("first is not null")
+            .select(F.explode(F.sequence("first", "last")).alias("day"))
+            .select("day", F.explode(F.array(*map(F.lit, stays))).alias("stage")))
+    upto = Window.partitionBy("stage").orderBy("day")  # one row per day
+    return (days.join(events, ["day", "stage"], "left")
+            .select("day", "stage", F.sum(F.coalesce("open", F.lit(0))).over(upto).alias("open_orders"),
+                    F.sum(F.coalesce("late", F.lit(0))).over(upto).alias("overdue_orders")))
+
+
+def run_open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return open_orders_by_day(Marketplace(spark, source_dir).orders)

@@ -289,3 +289,65 @@ def approx_order_value_percentiles(mart: DataFrame, accuracy: int = 10000) -> Da
 
 def run_approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_order_value_percentiles(mart_from_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reconciliation
+
+MART_VALUE_BRIDGE_SQL = """
+WITH m AS (
+  SELECT order_id, COUNT(*) AS rows, SUM(CAST(total_order_value AS DECIMAL(18,6))) AS value FROM ({mart}) GROUP BY 1),
+p AS (SELECT order_id, SUM(CAST(payment_value AS DECIMAL(18,6))) AS value FROM order_payments GROUP BY 1),
+o AS (
+  SELECT order_id, bool_or(coalesce(order_status = 'delivered', false)) AS delivered,
+         bool_or(customer_id IN (SELECT customer_id FROM customers)) AS known
+  FROM shop_orders GROUP BY 1),
+ids AS (SELECT order_id FROM o UNION SELECT order_id FROM p),
+r AS (
+  SELECT CASE WHEN o.order_id IS NULL THEN 'order_unknown' WHEN NOT delivered THEN 'not_delivered'
+              WHEN known IS NOT TRUE THEN 'customer_unknown' WHEN p.order_id IS NULL THEN 'payment_missing'
+              WHEN m.rows = 1 THEN 'counted_once' ELSE 'counted_repeatedly' END AS reason,
+         coalesce(m.rows, 0) AS rows, p.value AS paid, m.value AS mart
+  FROM ids LEFT JOIN o USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN m USING (order_id))
+SELECT reason, COUNT(*) AS orders, CAST(SUM(rows) AS BIGINT) AS mart_rows,
+       CAST(coalesce(SUM(paid), 0) AS DOUBLE) AS paid_value, CAST(coalesce(SUM(mart), 0) AS DOUBLE) AS mart_value
+FROM r GROUP BY 1
+""".format(mart=ORDER_VALUE_MART_SQL)
+
+
+def mart_value_bridge(mart: DataFrame, orders: DataFrame, customers: DataFrame,
+                      payments: DataFrame) -> DataFrame:
+    """Account for every order's payments: which reach the mart, how often, and why others do not.
+
+    Each order id of the orders or payments gets the first reason that fits, so the paid values add up
+    to all payments and the mart values to the whole mart. The three tables are summed up by order on
+    their own and brought together by one grouping, which an order that only one of them holds passes
+    too.
+    """
+    known = customers.select(F.col("customer_id").alias("known_id")).distinct()
+    sides = {
+        "delivered": orders.select("order_id", "order_status", "customer_id")
+        .join(known, F.col("customer_id") == F.col("known_id"), "left")
+        .select("order_id", F.coalesce(F.col("order_status") == "delivered", F.lit(False)).alias("delivered"),
+                F.col("known_id").isNotNull().alias("known")),
+        "paid": payments.select("order_id", F.col("payment_value").cast(MONEY_SUM_TYPE).alias("paid"),
+                                F.lit(1).alias("payments")),
+        "mart": mart.select("order_id", F.col("total_order_value").cast(MONEY_SUM_TYPE).alias("mart"),
+                            F.lit(1).alias("rows")),
+    }
+    stacked = sides["delivered"].unionByName(sides["paid"], allowMissingColumns=True).unionByName(
+        sides["mart"], allowMissingColumns=True)
+    by_order = stacked.groupBy("order_id").agg(
+        F.max("delivered").alias("delivered"), F.max("known").alias("known"), F.sum("paid").alias("paid"),
+        F.count("payments").alias("payments"), F.sum("mart").alias("mart"), F.count("rows").alias("rows"))
+    reason = (F.when(F.col("delivered").isNull(), "order_unknown").when(~F.col("delivered"), "not_delivered")
+              .when(~F.col("known"), "customer_unknown").when(F.col("payments") == 0, "payment_missing")
+              .when(F.col("rows") == 1, "counted_once").otherwise("counted_repeatedly"))
+    return by_order.groupBy(reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("rows").alias("mart_rows"),
+        F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("paid_value"),
+        F.coalesce(F.sum("mart").cast("double"), F.lit(0.0)).alias("mart_value"))
+
+
+def run_mart_value_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = Marketplace(spark, source_dir)
+    return mart_value_bridge(mart_from_tables(spark, source_dir), shop.orders, shop.customers, shop.payments)

@@ -298,6 +298,11 @@ def promote(spark: SparkSession, source: str, target: str) -> str:
     return copy_table(spark, source, target)
 
 
+def switch_version(spark: SparkSession, name: str, version: str) -> None:
+    """Let readers of ``name`` see another of its finished versions."""
+    _point(spark, name, version)
+
+
 def discard_unpublished(spark: SparkSession, source: str, target: str) -> None:
     """Drop the version behind ``source`` if it was stored for ``target`` and never promoted."""
     version = current_version(spark, source)

@@ -1,4 +1,4 @@
-"""Delete stored table versions that nobody reads any more.
+"""Return to earlier versions of stored tables, and delete those that nobody reads any more.
 
 The library deletes only versions that the same process wrote. Expired ones of earlier processes are
 reported as kept, so that whoever runs the storage can drop them.
@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.sources.layers import (delete_version, file_system, may_delete, schema_folder,
-                                      table_versions, version_time, versions_read)
+                                      switch_version, table_versions, version_time, versions_read)
 
 MAX_AGE = dt.timedelta(days=30)
 CURRENT, SUPERSEDED, UNFINISHED = "current", "superseded", "unfinished"
@@ -52,3 +52,30 @@ def expire_versions(spark: SparkSession, tables: Iterable[str], now: dt.datetime
             report.append((name.rsplit(".", 1)[1], version_time(version), state, kept, count))
     return spark.createDataFrame(
         report, "table_name string, written_at timestamp_ntz, state string, kept boolean, row_count bigint")
+
+
+class NoVersionError(RuntimeError):
+    """A table has no single version that holds what it read at the given time."""
+
+
+def restore_tables(spark: SparkSession, tables: Iterable[str], at: dt.datetime) -> DataFrame:
+    """Let every table read as it did ``at`` a time in UTC: its newest version written by then.
+
+    Only the views change. Later versions stay, so a restore can be undone by another one, and one
+    that stopped midway is simply repeated. Nothing changes unless all tables have such a version.
+    Tables published by parts have none. Returns ``table_name, restored_version, rows_before,
+    rows_after``, the second being the time the version was written.
+    """
+    chosen = {}
+    for name in tables:
+        earlier = [v for v in table_versions(spark, name) if version_time(v) <= at]
+        if not earlier or len(versions_read(spark, name)) > 1:
+            raise NoVersionError(f"{name} has no whole version written by {at}")
+        chosen[name] = earlier[-1]
+    report = []
+    for name, version in chosen.items():
+        before = spark.table(name).count()
+        switch_version(spark, name, version)
+        report.append((name.rsplit(".", 1)[1], version_time(version), before, spark.table(name).count()))
+    return spark.createDataFrame(
+        report, "table_name string, restored_version timestamp_ntz, rows_before bigint, rows_after bigint")

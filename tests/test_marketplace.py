@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -28,6 +29,10 @@ CASES = [
     (mk.run_payment_item_reconciliation, mk.PAYMENT_ITEM_RECONCILIATION_SQL),
     (mk.run_order_items_fact, mk.ORDER_ITEMS_FACT_SQL),
     (mk.run_seller_late_shipments, mk.SELLER_LATE_SHIPMENTS_SQL),
+    (mk.run_review_answer_time, mk.REVIEW_ANSWER_TIME_SQL),
+    (mk.run_freight_share_by_state, mk.FREIGHT_SHARE_BY_STATE_SQL),
+    (mk.run_open_orders_by_day, mk.OPEN_ORDERS_BY_DAY_SQL),
+    (mart.run_mart_value_bridge, mart.MART_VALUE_BRIDGE_SQL),
     (geo.run_zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.run_zip_city_names, geo.ZIP_CITY_NAMES_SQL),
     (geo.run_customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL),
@@ -150,3 +155,32 @@ def test_order_lines_are_shuffled_once(spark, odd_dir):
     finally:
         spark.conf.set(threshold, before)
     assert plan.count("Exchange hashpartitioning(order_id") == 2  # payments and lines
+
+
+def test_answer_times_per_seller(spark):
+    made = dt.datetime(2018, 5, 1)
+    reviews = [(f"o{k}", f"r{k}", made, made + dt.timedelta(hours=k)) for k in range(1, 11)]
+    reviews += [("o1", "r1", made, made + dt.timedelta(hours=1)), ("o2", "open", made, None), ("none", "r", made, made),
+                ("late", "r", made, None)]
+    items = [(f"o{k}", "s") for k in range(1, 11)] + [("o1", "s"), ("late", "t")]
+    got = mk.review_answer_time(
+        spark.createDataFrame(reviews, "order_id string, review_id string, review_creation_date timestamp_ntz, "
+                                       "review_answer_timestamp timestamp_ntz"),
+        spark.createDataFrame(items, "order_id string, seller_id string"))
+    rows = {r["seller_id"]: tuple(r)[1:] for r in got.collect()}
+    assert rows["s"][:3] == ("2018-05", 11, 10) and rows["s"][3:] == pytest.approx((5.5, 9.0))
+    assert rows["t"] == ("2018-05", 1, 0, None, None)
+
+
+def test_value_bridge_adds_up(spark, odd_dir):
+    """Every payment and every row of the mart is accounted for once."""
+    rows = mart.run_mart_value_bridge(spark, odd_dir).collect()
+    cents = F.sum(F.col("payment_value").cast("decimal(18,6)")).cast("double")
+    paid = Marketplace(spark, odd_dir).payments.agg(cents).first()[0]
+    whole = mart.mart_from_tables(spark, odd_dir)
+    value = whole.agg(F.sum(F.col("total_order_value").cast("decimal(18,6)")).cast("double")).first()[0]
+    assert sum(r["paid_value"] for r in rows) == pytest.approx(paid)
+    assert sum(r["mart_value"] for r in rows) == pytest.approx(value)
+    assert sum(r["mart_rows"] for r in rows) == whole.count()
+    once = next(r for r in rows if r["reason"] == "counted_once")
+    assert once["paid_value"] == pytest.approx(once["mart_value"])

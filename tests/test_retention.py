@@ -11,7 +11,7 @@ from gatehouse.session import new_run_folder, new_run_name
 from gatehouse.sources import layers
 from gatehouse.sources.csv import land_csv
 from gatehouse.sources.layers import Lakehouse, publish, publish_parts, table_versions, versions_read
-from gatehouse.sources.retention import expire_versions, unfinished_versions
+from gatehouse.sources.retention import NoVersionError, expire_versions, restore_tables, unfinished_versions
 
 NOW = dt.datetime(2019, 9, 1)
 
@@ -96,3 +96,19 @@ def test_landing_restores_the_copy_that_a_dead_run_set_aside(spark, tmp_path, mo
     with pytest.raises(Exception):
         land_csv(spark, str(tmp_path / "missing.csv"), target)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_tables_return_to_an_earlier_time_and_back(spark, name):
+    other = f"{name}_other"
+    for days, rows in ((9, 1), (5, 2)):
+        publish(spark.range(rows), name, written_at=days_ago(days))
+    publish(spark.range(7), other, written_at=days_ago(8))
+    for _ in range(2):
+        got = restore_tables(spark, [name, other], days_ago(6)).collect()
+        assert [r["restored_version"] for r in got] == [days_ago(9), days_ago(8)]
+        assert (spark.table(name).count(), spark.table(other).count()) == (1, 7)
+    restore_tables(spark, [name], NOW)
+    assert spark.table(name).count() == 2
+    with pytest.raises(NoVersionError):
+        restore_tables(spark, [name, other], days_ago(9))  # the other table did not exist yet
+    assert spark.table(name).count() == 2
