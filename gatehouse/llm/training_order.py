@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
@@ -32,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern goes back over white space and cannot take runs of any length.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}+")
 _DTYPE = np.dtype("<u2")
 _LAYOUT = "layout.json"
 #: Sequences are stored and moved compressed; only the shards hold plain ids.
@@ -46,6 +49,20 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
         base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text. Long white space is merged by itself, just as the pattern would cut it.
+
+    The last character of white space belongs to the word that follows.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [tokenizer.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  tokenizer._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, tokenizer.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def _packer(ranks: bytes, length: int):
     """Turns the documents of a partition into sequences of ``length`` tokens."""
 
@@ -70,7 +87,7 @@ def _packer(ranks: bytes, length: int):
                 text = text.as_py()
                 if not text:
                     continue
-                ids = np.append(tokenizer.encode_to_numpy(text, disallowed_special=()), end)
+                ids = np.append(encode(tokenizer, text), end)
                 at = 0
                 while at < len(ids):
                     taken = min(length - used, len(ids) - at)
