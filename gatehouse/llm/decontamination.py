@@ -102,10 +102,12 @@ class SuffixAutomaton:
             state = self.next[state][word]
             matched += 1
             if matched >= self.window:
-                holder = state
-                while self.length[self.link[holder]] >= self.window:
-                    holder = self.link[holder]
-                yield at - self.window, at, self.items[holder]
+                # What lies before the window plays no part any more, so the walk up to the state
+                # that holds just the window is never taken twice.
+                while self.length[self.link[state]] >= self.window:
+                    state = self.link[state]
+                matched = self.window
+                yield at - self.window, at, self.items[state]
             above = state if self.short else 0
             while above > 0:
                 for length, item in self.short.get(above, ()):
