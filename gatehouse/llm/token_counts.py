@@ -72,6 +72,10 @@ def count_merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return left
 
 
+#: Letters of Unicode 16 that Python does not yet make lower-case.
+_NEW_CAPITALS = {"\ua7cb": "\u0264", "\ua7dc": "\u019b"}
+
+
 class TokenCounter(dict):
     """Counts tokens of texts; as a dict, remembers those of each stretch without space."""
 
@@ -115,7 +119,10 @@ class TokenCounter(dict):
         for part in parts:
             part = unicodedata.normalize("NFC", part)
             # One by one, a capital sigma is never a final one.
-            part = part.replace("Σ", "σ").lower()
+            part = part.replace("Σ", "σ")
+            for capital, small in _NEW_CAPITALS.items():
+                part = part.replace(capital, small)
+            part = part.lower()
             found += sum(map(self.__getitem__, _SPACE.split(part)))
         return found
 
