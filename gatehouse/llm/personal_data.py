@@ -9,7 +9,10 @@ and decides where the item starts and ends and whether it is valid. Kinds found:
 - ``card``: 14 to 19 digits, singly spaced or hyphenated, with a right check digit.
 - ``phone``: ``+`` and 10 to 15 digits, with the usual punctuation.
 - ``login``: an address that carries a user name, such as ``ftp://user:word@host/``.
-- ``account``: the identifier after a cue such as ``iban`` or ``account number``.
+- ``account``: the identifier after a cue such as ``iban`` or ``account number``, or a bank account
+  number anywhere whose check digits are right.
+- ``secret``: the value given to a name such as ``password`` or ``api_key``, an access key id, or a
+  private key.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ from gatehouse.llm.words import release_memory
 from gatehouse.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "account")
+KINDS = (*BASE_KINDS, "login", "account", "secret")
 
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://", "postgres://", "mysql://")
 CUES = ("iban", "account number", "account no", "passport", "ssn", "social security")
+SECRET_NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey", "api-key")
 
 # Repetition is possessive throughout: no pattern steps back, so each runs in linear time.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -43,6 +47,10 @@ _LOGIN = re.compile(r"[^\s/@:]++(?::[^\s/@]*+)?@[A-Za-z0-9.-]++(?::[0-9]++)?")
 # At most 34 characters, the length of the longest bank account number, in groups.
 _ACCOUNT = re.compile(r"(?: ?(?i:is|no\.?|number|#))?[ :#=]{1,3}"
                       r"((?=[A-Z0-9 -]{0,9}[0-9]{2})[A-Z0-9]{2,34}(?:[ -][A-Z0-9]{2,4}){0,8})\b")
+_BANK_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_ASSIGNED = re.compile(r"""["']?+ *+[:=] *+["']?+([A-Za-z0-9+/_.=-]{6,}+)""")
+_ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}+")
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}-----)?")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -65,6 +73,10 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
         found.add_word(cue, ("cue", len(cue)))
+    for name in SECRET_NAMES:
+        found.add_word(name, ("secret name", len(name)))
+    found.add_word("akia", ("access key", 4))
+    found.add_word("-----begin ", ("private key", 11))
     found.make_automaton()
     return found
 
@@ -84,6 +96,13 @@ def _card_valid(text: str) -> bool:
     return 14 <= len(digits) <= 19 and _passes_luhn(digits)
 
 
+def _bank_account_valid(text: str) -> bool:
+    """Whether the number leaves 1 when divided by 97, its first four characters moved to the end."""
+    plain = text.replace(" ", "")
+    digits = "".join(str(int(c, 36)) for c in plain[4:] + plain[:4])
+    return 15 <= len(plain) <= 34 and int(digits) % 97 == 1
+
+
 def find_spans(text: str) -> list[Span]:
     """All personal data of a text, by start and then kind.
 
@@ -91,7 +110,7 @@ def find_spans(text: str) -> list[Span]:
     as far as it goes, and one that proves invalid is passed over whole.
     """
     spans: list[Span] = []
-    mail_from = ip_from = card_from = phone_from = account_from = digits_to = 0
+    mail_from = ip_from = card_from = phone_from = account_from = secret_from = digits_to = 0
     # The dotted capital I is the one character that lower() makes longer.
     for last, (what, length) in _anchors().iter(text.replace("\u0130", " ").lower()):
         at = last - length + 1
@@ -101,6 +120,10 @@ def find_spans(text: str) -> list[Span]:
                     ip_from = match.end()
                     if _ip_valid(match[0]):
                         spans.append(Span(at, 1, ip_from))
+                if (at - 2 >= account_from and not text[at - 3:at - 2].isalnum()
+                        and (match := _BANK_ACCOUNT.match(text, at - 2)) and _bank_account_valid(match[0])):
+                    account_from = match.end()
+                    spans.append(Span(at - 2, 5, account_from))
                 digits_to = at + 1
                 while digits_to < len(text) and "0" <= text[digits_to] <= "9":
                     digits_to += 1
@@ -125,6 +148,16 @@ def find_spans(text: str) -> list[Span]:
         elif what == "scheme":
             if match := _LOGIN.match(text, last + 1):
                 spans.append(Span(at, 4, match.end()))
+        elif what == "secret name":
+            if at >= secret_from and (match := _ASSIGNED.match(text, last + 1)):
+                secret_from = match.end()
+                if re.search("[0-9]", match[1]):  # else it is more likely a word of the sentence
+                    spans.append(Span(match.start(1), 6, secret_from))
+        elif what in ("access key", "private key"):
+            key = _ACCESS_KEY if what == "access key" else _PRIVATE_KEY
+            if at >= secret_from and (match := key.match(text, at)):
+                secret_from = match.end()
+                spans.append(Span(at, 6, secret_from))
         elif at >= account_from and not text[at - 1:at].isalnum():
             if match := _ACCOUNT.match(text, last + 1):
                 account_from = match.end()
@@ -137,6 +170,7 @@ def _written(spans: list[Span]) -> str:
 
 
 _FOUND = T.StructType([*(T.StructField(f"n_{kind}", T.LongType()) for kind in BASE_KINDS),
+                       T.StructField("n_items", T.LongType()),
                        T.StructField("base", T.StringType()), T.StructField("spans", T.StringType())])
 
 
@@ -145,7 +179,7 @@ def _personal_data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         found = [find_spans(t.as_py() or "") for t in texts]
         counts = [pa.array([sum(s.kind == k for s in spans) for spans in found], pa.int64())
-                  for k in range(len(BASE_KINDS))]
+                  for k in range(len(BASE_KINDS))] + [pa.array([len(spans) for spans in found], pa.int64())]
         base = [_written([s for s in spans if s.kind < len(BASE_KINDS)]) for spans in found]
         yield pa.StructArray.from_arrays(
             [*counts, pa.array(base, pa.string()), pa.array(map(_written, found), pa.string())],
@@ -154,10 +188,10 @@ def _personal_data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """Personal data of every document: ``doc_id, n_email, n_ip, n_card, n_phone, base, spans``.
+    """Personal data of every document: ``doc_id, n_email, n_ip, n_card, n_phone, n_items, base, spans``.
 
     ``spans`` lists every item as ``kind:start:end`` in code points, ``base`` only those of the
-    four counted kinds. A null text is treated as an empty one and has none.
+    four kinds that have their own count; ``n_items`` counts all. A null text is treated as an empty one and has none.
     """
     return documents.select("doc_id", _personal_data("text").alias("found")).select(
         "doc_id", "found.*")
@@ -185,5 +219,5 @@ def mask_text(text: str) -> str:
 def run_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of all documents, with a digest of the spans of the four counted kinds."""
     return (find_personal_data(read_table(spark, source_dir, "documents"))
-            .select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+            .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "n_items",
                     F.sha2("base", 256).alias("base_sha256"), "spans"))
