@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatehouse.llm.storage import stored
 from gatehouse.sources.tables import read_table
 
 #: Weights dealt to the sources in alphabetical order, starting over when they run out.
@@ -73,7 +74,9 @@ def copies_per_document(documents: DataFrame, weights: Sequence[float] = SOURCE_
     sized = documents.select(F.struct("*").alias("document"), word_count(F.col("text")).alias("size"))
     sizes = sized.groupBy(F.col("document.source").alias("source")).agg(
         F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
+    # Tables of one row per source are stored, so that their size is known and the texts need not be
+    # shuffled to meet them.
+    targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
 
     def drawn(by: Column) -> Column:
         """1 if the document's extra copy is drawn under a seed."""
@@ -90,7 +93,8 @@ def copies_per_document(documents: DataFrame, weights: Sequence[float] = SOURCE_
               .agg(F.array(*[F.sum(F.col("size") * drawn(k)) for k in seeds]).alias("extra")))
     missed = F.transform("extra", lambda extra, k: F.struct(
         F.abs(F.floor("rate") * F.col("source_size") + extra - F.col("target")), k.alias("k")))
-    chosen = trials.withColumn("draw", seed * DRAWS + F.array_min(missed)["k"].cast("long"))
+    chosen = stored(trials.withColumn("draw", seed * DRAWS + F.array_min(missed)["k"].cast("long")),
+                    "source-draws")
     return with_source(sized, chosen).select(
         "document", "size", "source_size", "target",
         (F.floor("rate") + drawn(F.col("draw"))).cast("long").alias("copies"))
