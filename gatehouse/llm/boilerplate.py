@@ -50,7 +50,9 @@ def boilerplate_lines(lines: DataFrame, sites: int = SPREAD_SITES) -> DataFrame:
     # A null site was sketched as one more; four standard errors leave no wrong decision.
     estimate = F.col("estimate") - F.coalesce(F.col("has_null"), F.lit(False)).cast("int")
     margin = max(1.0, 4 * 1.04 / 2 ** (SKETCH_BITS / 2) * sites)
-    spread = spread.where(F.col("n") >= sites).select("line", "first_place", estimate.alias("sites"))
+    # Stored, so that the sketches are built once and the join below sees how few lines are left.
+    spread = stored(spread.where(F.col("n") >= sites).select("line", "first_place", estimate.alias("sites")),
+                    "line-spread")
     sure = spread.where(F.col("sites") > sites + margin)
     near = spread.where(F.col("sites").between(sites - margin, sites + margin))
     exact = (lines.join(near.select("line"), "line", "left_semi")
@@ -69,7 +71,8 @@ def find_boilerplate(documents: DataFrame, sites: int = SPREAD_SITES,
     text are treated alike. A null text has no lines.
     """
     lines = stored(_lines(documents, site), "lines")  # cut and hashed only once
-    found = (lines.join(boilerplate_lines(lines, sites), "line")
+    # Stored, so that the join may split a line that stands in very many documents.
+    found = (lines.join(stored(boilerplate_lines(lines, sites), "boilerplate"), "line")
              .where("place != first_place")
              .groupBy(F.col("place.doc_id").alias("id"), F.col("place.version").alias("version"))
              .agg(F.collect_set("place.pos").alias("found")))
