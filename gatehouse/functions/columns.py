@@ -78,3 +78,24 @@ def fold_spelling(values: pd.Series) -> pd.Series:
     apply it to distinct spellings only, which keeps the Python side small.
     """
     return values.map(_fold_one, na_action="ignore")
+
+
+def _plain_letters(value: str) -> str:
+    if value.isascii():
+        return value.lower()
+    decomposed = unicodedata.normalize("NFD", value)
+    return "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M").lower()
+
+
+@F.pandas_udf(StringType())
+def _plain_text(values: pd.Series) -> pd.Series:
+    return values.map(_plain_letters, na_action="ignore")
+
+
+def plain_words(*texts: Column | str) -> Column:
+    """The different words of some text columns together: runs of letters, lower case, no accents.
+
+    NULL texts hold no words. Only the accents need Python; Spark itself cuts the words.
+    """
+    return F.array_distinct(F.regexp_extract_all(_plain_text(F.concat_ws("\n", *texts)),
+                                                 F.lit(r"\p{L}+"), F.lit(0)))

@@ -10,7 +10,8 @@ A version's name carries the time it was written. Superseded versions are kept u
 ``retention.expire_versions`` deletes them.
 
 A table may also be made of parts, such as years: ``publish_parts`` writes only the parts that
-changed, and the view reads every part from the version that holds it.
+changed, and the view reads every part from the version that holds it. Tables that belong together
+are replaced at one moment by ``switch_together``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "gatehouse.version"
 PARTS_PROPERTY = "gatehouse.parts"
+RELEASE_PROPERTY = "gatehouse.release"
 _EPOCH = dt.datetime(1970, 1, 1)
 
 # Folder of every version that this process began to write. Only these may be deleted.
@@ -226,12 +228,12 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     version's age, by default now.
     """
     spark = df.sparkSession
-    version = _write_version(df, version_of or name, partition_by, validate, rebalance, written_at)
+    version = write_version(df, version_of or name, partition_by, validate, rebalance, written_at)
     _point(spark, name, version, properties)
     return version
 
 
-def _write_version(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+def write_version(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                    validate: Callable[[DataFrame], None] | None = None, rebalance: bool = True,
                    written_at: dt.datetime | None = None) -> str:
     """Store ``df`` as a new version of ``name`` that nobody reads yet."""
@@ -266,7 +268,7 @@ def publish_parts(df: DataFrame, name: str, column: str, parts: Collection | Non
     held = json.loads(table_property(spark, name, PARTS_PROPERTY) or "{}") if parts is not None else {}
     version = None
     if parts is None or parts or not held:
-        version = _write_version(df, name, [column])
+        version = write_version(df, name, [column])
         if parts is None or not held:
             parts = [row[0] for row in spark.table(version).select(column).distinct().collect()]
         held |= {json.dumps(part): version for part in parts}
@@ -303,6 +305,35 @@ def switch_version(spark: SparkSession, name: str, version: str) -> None:
     _point(spark, name, version)
 
 
+def switch_together(spark: SparkSession, versions: Mapping[str, str], release: str) -> None:
+    """Let readers of several tables see new versions, all from the same moment on.
+
+    ``versions`` names the finished version of each table, and ``release`` a view that they share. It
+    holds one word, and each table's view reads the version that belongs to this word. First every
+    view learns its new version, then the word changes, which is a single catalog operation. A run
+    that stops before it leaves all tables as they were; one that stops after it has replaced all.
+    Spark folds the word into the query's plan, so only the version that counts is scanned. A table's
+    columns stay the same from release to release. Before the first release the tables are empty.
+    """
+    if not table_exists(spark, release):
+        _define(spark, release, "SELECT 'none' AS release", {RELEASE_PROPERTY: "none"})
+    before, after = table_property(spark, release, RELEASE_PROPERTY), uuid.uuid4().hex
+
+    def read_by_release(name: str, held: dict[str, str], properties: dict[str, str]) -> None:
+        _define(spark, name, " UNION ALL ".join(
+            f"SELECT * FROM {_quote(version)} WHERE (SELECT release FROM {_quote(release)}) = '{word}'"
+            for word, version in held.items()), properties)
+
+    for name, version in versions.items():
+        held = json.loads(table_property(spark, name, PARTS_PROPERTY) or "{}")
+        earlier = held.get(before) or current_version(spark, name)
+        held = {before: earlier, after: version} if earlier else {after: version}
+        read_by_release(name, held, {PARTS_PROPERTY: json.dumps(held)})
+    _define(spark, release, f"SELECT '{after}' AS release", {RELEASE_PROPERTY: after})
+    for name, version in versions.items():  # the earlier versions are superseded from now on
+        read_by_release(name, {after: version}, {VERSION_PROPERTY: version})
+
+
 def discard_unpublished(spark: SparkSession, source: str, target: str) -> None:
     """Drop the version behind ``source`` if it was stored for ``target`` and never promoted."""
     version = current_version(spark, source)
