@@ -4,6 +4,10 @@ Two generative models of hashed n-grams are counted, one over target texts and o
 whole corpus. A document's log weight is how much likelier the target model makes it. Adding
 Gumbel noise and taking the k largest draws k documents without replacement, in proportion to
 their weights; the lower the temperature, the closer the draw keeps to the weights.
+
+Log weights grow with a text's length and mostly lie far apart. At the default temperature the noise
+therefore hardly ever changes who is drawn: the result is close to the k best documents. Raise the
+temperature to draw a more varied set.
 """
 
 from __future__ import annotations

@@ -22,6 +22,8 @@ from gatehouse.sources.tables import read_table
 
 #: Documents of each class that a model is trained on at most.
 TRAINING_DOCUMENTS = 4000
+#: Longer texts (in bytes) are scored like all others, but no model is trained on them.
+TRAINING_TEXT_BYTES = 1 << 15
 #: Documents scoring at least this much are predicted to be toxic.
 TOXIC_SCORE = 0.3
 #: Besides whole words, their first bytes tell: they stand for inflected and compound forms.
@@ -164,7 +166,9 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
 
     ``labels`` has ``doc_id, toxic``; rows with a null in either are passed over, and of
     contradicting rows the toxic one counts. The sample takes at most ``most`` documents of
-    each class, by a hash of their ids; only these texts reach the session's own process.
+    each class, by a hash of their ids, and of these the texts up to ``TRAINING_TEXT_BYTES``. Only
+    they reach the session's own process, so what it holds is bounded. A document given several
+    times counts once.
     """
     usable = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
                            & ~held_out(F.col("doc_id")))
@@ -174,7 +178,10 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
     for toxic in (0, 1):
         part = usable.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         sample = part if sample is None else sample.unionByName(part)
-    texts = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = (documents.select("doc_id", "text")
+             .where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
+             .join(F.broadcast(sample), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
              .select("text", "toxic").toArrow())
     return train(texts["text"].combine_chunks(), texts["toxic"].to_numpy() == 1,
                  counts.get(1, 0) / max(1, sum(counts.values())))
