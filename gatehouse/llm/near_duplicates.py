@@ -340,9 +340,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     count as empty. Repeated rows are members of their own each.
     """
     rows = _numbered(documents.select("doc_id", "text"))
-    found = classes(rows).join(rows.select("row", "document.doc_id"), "row")
-    named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"),
-                                       F.count("*").alias("class_size"))
+    found = stored(classes(rows).join(rows.select("row", "document.doc_id"), "row")
+                   .select("doc_id", "class"), "near-duplicate-classes")
+    # Stored apart from the join, so that Spark may split a class that holds very many documents.
+    named = stored(found.groupBy("class").agg(F.min("doc_id").alias("class_id"),
+                                              F.count("*").alias("class_size")),
+                   "near-duplicate-names")
     return found.join(named, "class").select("doc_id", "class_id", "class_size")
 
 
