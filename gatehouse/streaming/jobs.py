@@ -8,6 +8,7 @@ arrive arbitrarily late and must still count, so state holds one entry per key.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from operator import or_
 
@@ -22,22 +23,32 @@ from gatehouse.operators.checks import (SUITE_COLUMNS, DistinctValuesInSet, RowC
                                         Suite, ValuesUnique)
 from gatehouse.operators.relational import union_all
 from gatehouse.plans.mart import MART_TABLE, mart_from_totals
-from gatehouse.session import ensure_checkpoint_dir
+from gatehouse.session import bounded_state_partitions, ensure_checkpoint_dir
 from gatehouse.sources.layers import publish_parts, table_property
 from gatehouse.streaming.changelog import (batch_writer, compact, last_batch, latest_state,
                                           read_changelog)
 
 
-def _run(query_writer, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def _run(query_writer, checkpoint: str, trigger_once: bool = True,
+         starting: AbstractContextManager | None = None) -> StreamingQuery:
+    """Start a stream, inside ``starting`` if given, and wait for it if it is to end."""
     writer = query_writer.option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with starting or nullcontext():
+        query = writer.start()
     if trigger_once:
         query.awaitTermination()
     return query
 
 
+def _run_aggregate(state: DataFrame, changelog: str, checkpoint: str,
+                   trigger_once: bool) -> StreamingQuery:
+    """Keep an aggregate of a stream up to date, logging the rows that each batch changes."""
+    return _run(state.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
+                checkpoint, trigger_once, bounded_state_partitions(state.sparkSession))
+
+
 def start_file_landing(stream: DataFrame, target_path: str, checkpoint: str,
                        trigger_once: bool = True) -> StreamingQuery:
     """Append arriving rows to a Parquet dataset, each source file's rows exactly once.
@@ -64,8 +75,7 @@ def start_payment_totals(payments: DataFrame, changelog: str, checkpoint: str,
     totals = payments.groupBy("order_id").agg(
         F.sum(F.col("payment_value").cast(MONEY_SUM_TYPE)).alias("total"),
         F.count(F.lit(1)).alias("payment_rows"))
-    return _run(totals.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
-                checkpoint, trigger_once)
+    return _run_aggregate(totals, changelog, checkpoint, trigger_once)
 
 
 def compact_payment_totals(spark: SparkSession, changelog: str) -> int:
@@ -93,8 +103,7 @@ def start_daily_orders(orders: DataFrame, changelog: str, checkpoint: str,
             .where(F.col("purchase_date").isNotNull())
             .dropDuplicates(["order_id", "purchase_date"])
             .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders")))
-    return _run(days.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
-                checkpoint, trigger_once)
+    return _run_aggregate(days, changelog, checkpoint, trigger_once)
 
 
 def current_daily_orders(spark: SparkSession, changelog: str) -> DataFrame:
@@ -114,8 +123,7 @@ def start_key_value_counts(rows: DataFrame, key: str, value: str, changelog: str
     """Running row counts per (key, value) pair: the state behind a streaming suite."""
     counts = (rows.groupBy(F.col(key).alias("key"), F.col(value).alias("value"))
               .agg(F.count(F.lit(1)).alias("n")))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)),
-                checkpoint, trigger_once)
+    return _run_aggregate(counts, changelog, checkpoint, trigger_once)
 
 
 def suite_from_key_value_counts(spark: SparkSession, changelog: str, table: str,

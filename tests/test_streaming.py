@@ -61,6 +61,24 @@ def test_daily_orders_count_late_rows_once(spark):
     assert got == {dt.date(2018, 1, 1): 2, dt.date(2018, 1, 2): 1}
 
 
+def test_state_is_not_split_as_finely_as_a_large_batch_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="gatehouse-stream-")
+    changelog, progress = f"{folder}/days", f"{folder}/progress"
+    day = dt.datetime(2018, 1, 1, 10)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "150")
+    try:
+        for order in ("o1", "o2"):  # the second run resumes
+            drop(spark, [(order, "delivered", day)], ORDER_DDL, folder, order)
+            jobs.start_daily_orders(stream(spark, folder, ORDER_DDL), changelog, progress)
+        assert spark.conf.get(setting) == "150"
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(f"{progress}/state/0/[0-9]*")) == 32
+    assert [tuple(r) for r in jobs.current_daily_orders(spark, changelog).collect()] == [(day.date(), 2)]
+
+
 def test_streaming_mart_refresh_matches_a_batch_build(spark):
     folder = tempfile.mkdtemp(prefix="gatehouse-smart-")
     lake = Lakehouse(new_run_folder(spark, "smart"), namespace=new_run_name("smart") + "_")
